@@ -16,7 +16,6 @@ from seriesworks.functions.stats import linear_quantiles, nonzero_or_one
 from seriesworks.functions.times import hour_floor, hour_number
 
 UNBOUNDED = Window.unboundedPreceding
-UNBOUNDED_F = Window.unboundedFollowing
 
 
 def keep_features(df: DataFrame, features: list[str]) -> DataFrame:
@@ -94,8 +93,11 @@ def split_long_gaps(df: DataFrame, threshold: int = 48, label: str | None = "ano
     d = (df.withColumn("_hn", hour_number("ts"))
          .withColumn("_full", F.max(_has_data(label).cast("int")).over(hour)))
     data_hour = F.when(F.col("_full") == 1, F.col("_hn"))
+    # Both frames grow from the start of their ordering, which Spark evaluates in one pass; a frame running to
+    # the unbounded end would be recomputed for every row.
+    back = Window.partitionBy("asset").orderBy(F.desc("_hn"))
     d = (d.withColumn("_prev", F.max(data_hour).over(line.rangeBetween(UNBOUNDED, -1)))
-         .withColumn("_next", F.min(data_hour).over(line.rangeBetween(1, UNBOUNDED_F))))
+         .withColumn("_next", F.min(data_hour).over(back.rangeBetween(UNBOUNDED, -1))))
     gap_before = F.col("_hn") - F.col("_prev") - 1
     keep = (F.col("_full") == 1) | (F.col("_prev").isNotNull() & F.col("_next").isNotNull()
                                      & (F.col("_next") - F.col("_prev") - 1 < threshold))
