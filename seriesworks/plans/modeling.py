@@ -18,6 +18,7 @@ from seriesworks.operators import scores as sc
 from seriesworks.operators import windows as wn
 from seriesworks.plans import common
 from seriesworks.plans import features as fj
+from seriesworks.session import materialize
 from seriesworks.sources.tables import read_table
 
 M = DEFAULTS.model
@@ -46,7 +47,7 @@ def iforest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest score and outlier prediction (score above one half) of every cleaned hour."""
-    hours = _hours(spark, data_dir)
+    hours = materialize(_hours(spark, data_dir))
     train = hours.join(fj.manifest(spark, data_dir).filter("partition = 'train'"), "asset").filter("anomaly = 0")
     nodes = iforest.fit(train, M.n_estimators, M.max_samples, M.max_features, M.seed)
     n_train = train.count()
@@ -54,10 +55,18 @@ def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_windows(spark: SparkSession, data_dir: str, lookback: int | None = None) -> DataFrame:
-    """Windows of every series, with the label of each window's last hour."""
+    """Windows of every series, with the label of each window's last hour.
+
+    The hourly vectors are materialized once: the windows are read several times (model fit, then scoring) and
+    are ``lookback`` times larger than the hours they are built from, so they are rebuilt from the saved hours
+    by one window pass rather than stored.
+    """
     clean = common.cleaned(spark, data_dir)
-    win = wn.sliding_windows(wn.hour_vectors(fj.scaled_series(spark, data_dir, clean)), lookback or M.lookback)
-    labels = clean.select("asset", "segment_id", F.col("ts").alias("end_ts"), "anomaly").distinct()
+    scaled = fj.scaled_series(spark, data_dir, clean)
+    hours = scaled.groupBy("asset", "segment_id", "ts").agg(F.max("anomaly").alias("anomaly"))
+    vectors = materialize(wn.hour_vectors(scaled).join(hours, ["asset", "segment_id", "ts"]))
+    win = wn.sliding_windows(vectors.drop("anomaly"), lookback or M.lookback)
+    labels = vectors.select("asset", "segment_id", F.col("ts").alias("end_ts"), "anomaly")
     return win.join(labels, ["asset", "segment_id", "end_ts"], "left")
 
 
@@ -98,7 +107,7 @@ def _window_hours(spark: SparkSession, data_dir: str, windows: DataFrame, params
     d = err.join(flags, ["asset", "segment_id", "ts"]).join(truth, ["asset", "segment_id", "ts"])
     idle = F.col("operating") == 0
     d = d.withColumn("truth", F.when(idle, 0).otherwise(F.col("truth")))
-    return d.join(fj.manifest(spark, data_dir), "asset")
+    return materialize(d.join(fj.manifest(spark, data_dir), "asset"))
 
 
 def train_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -152,12 +161,15 @@ def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None
         "asset", F.col("end_ts").alias("ts"), F.col("error").alias("score"))
     clean = common.cleaned(spark, data_dir)
     flags = fj.fe.operating_flag(clean).select("asset", "ts", "operating")
-    hourly = sc.inference_report(err.join(flags, ["asset", "ts"]), threshold, M.lookahead)
+    scored = err.join(flags, ["asset", "ts"])
+    if out_dir:
+        scored = materialize(scored)
+    hourly = sc.inference_report(scored, threshold, M.lookahead)
     if out_dir:
         hourly.write.mode("overwrite").partitionBy("asset").parquet(os.path.join(out_dir, "hourly"))
-        sc.daily_report(err.join(flags, ["asset", "ts"]), threshold).write.mode("overwrite").partitionBy(
+        sc.daily_report(scored, threshold).write.mode("overwrite").partitionBy(
             "asset").parquet(os.path.join(out_dir, "daily"))
-        scored_assets = err.select("asset").distinct()
+        scored_assets = scored.select("asset").distinct()
         clean.select("asset").distinct().join(scored_assets, "asset", "left_anti").write.mode("overwrite").parquet(
             os.path.join(out_dir, "skipped"))
     return hourly

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Session options the operators rely on: UTC session time, adaptive execution with skew splitting.
 RECOMMENDED_CONF = {
@@ -39,3 +42,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses, cutting its lineage where the session allows it.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are written there as a parquet table and
+    read back: one pass computes them, a lost executor does not force the upstream plan to run again, and later
+    scans keep column pruning and filter pushdown. Without one they are persisted in memory and on local disk,
+    and Spark recomputes lost blocks from the lineage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if folder:
+        path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
