@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from seriesworks.session import build_session  # noqa: E402
-from seriesworks.sources.tables import TABLES  # noqa: E402
+from seriesworks.session import build_session
+from seriesworks.sources.tables import TABLES
 
 
 def data_root() -> str:
