@@ -10,6 +10,7 @@ from seriesworks.operators import features as fe
 from seriesworks.operators import scale as sc
 from seriesworks.operators import split as sp
 from seriesworks.plans import common
+from seriesworks.session import materialize
 from seriesworks.sources.tables import read_table
 
 W = DEFAULTS.features.statistical_window
@@ -33,12 +34,21 @@ def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robust scaling parameters per machine and global, from normal cleaned hours."""
-    return sc.fit_scalers(common.cleaned(spark, data_dir), manifest(spark, data_dir))
+    """Robust scaling parameters per machine and global, from normal cleaned hours.
+
+    The per-machine fit and the two passes of the exact global quantiles read the same cleaned rows, which are
+    materialized once.
+    """
+    return sc.fit_scalers(materialize(common.cleaned(spark, data_dir)), manifest(spark, data_dir))
 
 
 def scaled_series(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
-    clean = clean if clean is not None else common.cleaned(spark, data_dir)
+    """Cleaned series scaled with the fitted per-machine (or global) parameters.
+
+    The cleaned rows feed both the fit and the scaling, so they are materialized once instead of being cleaned
+    twice.
+    """
+    clean = materialize(clean if clean is not None else common.cleaned(spark, data_dir))
     params = sc.fit_scalers(clean, manifest(spark, data_dir))
     return sc.apply_scaler(clean, params)
 
@@ -74,7 +84,8 @@ def one_hot_application(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.engineer_features(common.cleaned(spark, data_dir), vocabulary(spark, data_dir),
+    """Per-hour flags and application encoding; the cleaned rows feed several branches, so they are saved once."""
+    return fe.engineer_features(materialize(common.cleaned(spark, data_dir)), vocabulary(spark, data_dir),
                                 DEFAULTS.features.min_data_points)
 
 
