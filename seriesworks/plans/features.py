@@ -46,9 +46,9 @@ def scaled_series(spark: SparkSession, data_dir: str, clean: DataFrame | None =
     """Cleaned series scaled with the fitted per-machine (or global) parameters.
 
     The cleaned rows feed both the fit and the scaling, so they are materialized once instead of being cleaned
-    twice.
+    twice; a caller passing ``clean`` passes rows it has materialized itself.
     """
-    clean = materialize(clean if clean is not None else common.cleaned(spark, data_dir))
+    clean = clean if clean is not None else materialize(common.cleaned(spark, data_dir))
     params = sc.fit_scalers(clean, manifest(spark, data_dir))
     return sc.apply_scaler(clean, params)
 

@@ -34,7 +34,7 @@ def hour_features(scaled: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled = fj.scaled_series(spark, data_dir, common.cleaned(spark, data_dir))
+    scaled = fj.scaled_series(spark, data_dir)
     return hour_features(scaled, common.feature_measures(spark, data_dir))
 
 
@@ -54,14 +54,15 @@ def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return iforest.score(hours, nodes, min(M.max_samples, max(n_train, 1)), ["asset", "segment_id", "ts"])
 
 
-def all_windows(spark: SparkSession, data_dir: str, lookback: int | None = None) -> DataFrame:
+def all_windows(spark: SparkSession, data_dir: str, lookback: int | None = None,
+                clean: DataFrame | None = None) -> DataFrame:
     """Windows of every series, with the label of each window's last hour.
 
     The hourly vectors are materialized once: the windows are read several times (model fit, then scoring) and
     are ``lookback`` times larger than the hours they are built from, so they are rebuilt from the saved hours
     by one window pass rather than stored.
     """
-    clean = common.cleaned(spark, data_dir)
+    clean = clean if clean is not None else materialize(common.cleaned(spark, data_dir))
     scaled = fj.scaled_series(spark, data_dir, clean)
     hours = scaled.groupBy("asset", "segment_id", "ts").agg(F.max("anomaly").alias("anomaly"))
     vectors = materialize(wn.hour_vectors(scaled).join(hours, ["asset", "segment_id", "ts"]))
@@ -92,16 +93,18 @@ def window_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window errors attached to the hours of every cleaned series (null for hours without a window)."""
-    hours = common.cleaned(spark, data_dir).select("asset", "segment_id", "ts").distinct()
-    return wn.align_scores(hours, reconstruction_error(spark, data_dir).select(
-        "asset", "segment_id", "end_ts", "error"))
+    clean = materialize(common.cleaned(spark, data_dir))
+    hours = clean.select("asset", "segment_id", "ts").distinct()
+    windows = all_windows(spark, data_dir, clean=clean)
+    errors = linear_ae.reconstruction_error(windows, fit_autoencoder(spark, data_dir, windows))
+    return wn.align_scores(hours, errors.select("asset", "segment_id", "end_ts", "error"))
 
 
-def _window_hours(spark: SparkSession, data_dir: str, windows: DataFrame, params: pd.DataFrame) -> DataFrame:
+def _window_hours(spark: SparkSession, data_dir: str, windows: DataFrame, params: pd.DataFrame,
+                  clean: DataFrame) -> DataFrame:
     """Hourly error (the window ending at the hour), operating state and truth, per partition."""
     err = linear_ae.reconstruction_error(windows, params).select("asset", "segment_id", F.col("end_ts").alias("ts"),
                                                                   F.col("error").alias("score"))
-    clean = common.cleaned(spark, data_dir)
     flags = fj.fe.operating_flag(clean).select("asset", "segment_id", "ts", "operating")
     truth = clean.select("asset", "segment_id", "ts", F.col("anomaly").alias("truth")).distinct()
     d = err.join(flags, ["asset", "segment_id", "ts"]).join(truth, ["asset", "segment_id", "ts"])
@@ -115,9 +118,10 @@ def train_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     With ``out_dir`` the scaler table, the model, the threshold and the evaluation table are written there.
     """
-    windows = all_windows(spark, data_dir)
+    clean = materialize(common.cleaned(spark, data_dir))
+    windows = all_windows(spark, data_dir, clean=clean)
     params = fit_autoencoder(spark, data_dir, windows)
-    hours = _window_hours(spark, data_dir, windows, params)
+    hours = _window_hours(spark, data_dir, windows, params, clean)
     val = hours.filter("partition = 'val'")
     sweep = ev.threshold_sweep(val, M.terminating_recall)
     best = ev.best_threshold(sweep, M.max_fpr, M.threshold).collect()[0]
@@ -126,7 +130,7 @@ def train_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None
                               .otherwise(0))
     table = ev.evaluation_table(scored)
     if out_dir:
-        fj.sc.fit_scalers(common.cleaned(spark, data_dir), fj.manifest(spark, data_dir)).write.mode(
+        fj.sc.fit_scalers(clean, fj.manifest(spark, data_dir)).write.mode(
             "overwrite").parquet(os.path.join(out_dir, "scalers"))
         linear_ae.params_frame(spark, params).write.mode("overwrite").parquet(os.path.join(out_dir, "model"))
         train_max = hours.filter("partition = 'train'").agg(F.max("score")).collect()[0][0]
@@ -152,14 +156,14 @@ def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None
     Machines without a window (series too short) or without a model for their measure set get no score and are
     reported in ``skipped`` when ``out_dir`` is given, with hourly and daily predictions per machine.
     """
-    windows = all_windows(spark, data_dir)
+    clean = materialize(common.cleaned(spark, data_dir))
+    windows = all_windows(spark, data_dir, clean=clean)
     if model_dir:
         params, threshold = load_model(spark, model_dir)
     else:
         params, threshold = fit_autoencoder(spark, data_dir, windows), M.threshold
     err = linear_ae.reconstruction_error(windows, params).select(
         "asset", F.col("end_ts").alias("ts"), F.col("error").alias("score"))
-    clean = common.cleaned(spark, data_dir)
     flags = fj.fe.operating_flag(clean).select("asset", "ts", "operating")
     scored = err.join(flags, ["asset", "ts"])
     if out_dir:
@@ -178,7 +182,7 @@ def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None
 def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training data preparation: labelled, cleaned, segmented hourly features with engineered flags and the
     partition of each machine; written per partition and machine when ``out_dir`` is given."""
-    clean = common.cleaned(spark, data_dir)
+    clean = materialize(common.cleaned(spark, data_dir))
     eng = fj.fe.engineer_features(clean, fj.vocabulary(spark, data_dir), DEFAULTS.features.min_data_points)
     wide = clean.groupBy("asset", "segment_id", "ts").pivot("measure", common.feature_measures(spark, data_dir)).agg(
         F.first("value"))
@@ -194,7 +198,7 @@ def prepare_inference_data(spark: SparkSession, data_dir: str, vocabulary: list[
                            out_dir: str | None = None) -> DataFrame:
     """Inference data preparation: ignore and cut-off filters without labels, cleaning and engineered flags with
     the saved vocabulary (that of the split manifest when none is given)."""
-    clean = common.cleaned_unlabelled(spark, data_dir)
+    clean = materialize(common.cleaned_unlabelled(spark, data_dir))
     vocab = vocabulary if vocabulary is not None else fj.vocabulary(spark, data_dir)
     eng = fj.fe.engineer_features(clean, vocab, DEFAULTS.features.min_data_points, label=None)
     wide = clean.groupBy("asset", "segment_id", "ts").pivot("measure", common.feature_measures(spark, data_dir)).agg(

@@ -10,6 +10,7 @@ from seriesworks.operators import clean as cl
 from seriesworks.operators import windows as wn
 from seriesworks.plans import common
 from seriesworks.plans import features as fj
+from seriesworks.session import materialize
 
 M = DEFAULTS.model
 FORECAST_L = 24  # lookahead of the forecasting-label jobs
@@ -46,10 +47,10 @@ def window_set(spark: SparkSession, data_dir: str, mode: str = "train", lookback
     k = lookback or M.lookback
     lookahead = M.lookahead if lookahead is None else lookahead
     if mode == "inference":
-        clean = common.cleaned_unlabelled(spark, data_dir)
-        scaled = fj.scaled_series(spark, data_dir, clean.withColumn("anomaly", F.lit(0)))
+        clean = materialize(common.cleaned_unlabelled(spark, data_dir).withColumn("anomaly", F.lit(0)))
+        scaled = fj.scaled_series(spark, data_dir, clean)
         return wn.sliding_windows(wn.hour_vectors(scaled), k)
-    clean = common.cleaned(spark, data_dir)
+    clean = materialize(common.cleaned(spark, data_dir))
     eng = fj.fe.engineer_features(clean, fj.vocabulary(spark, data_dir), DEFAULTS.features.min_data_points)
     labelled = wn.drop_ambiguous_tail(eng.select("asset", "segment_id", "ts", "operating", "anomaly"), lookahead)
     shifted = wn.curve_shift(labelled, lookahead, drop_anomalous=(mode == "train"))
