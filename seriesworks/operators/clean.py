@@ -62,10 +62,13 @@ def outliers_to_null(df: DataFrame, window: int = 5, threshold: float = 99999.0)
     z uses the whole (asset, measure) series; the rolling frame is the current and ``window``-1 preceding rows and
     must hold ``window`` non-null z values, else the value is left as it is.
     """
-    whole = Window.partitionBy("asset", "measure")
+    # Both windows use the same partition and order, so one sort serves them; the whole-series quantiles take a
+    # full frame.
+    series = Window.partitionBy("asset", "measure").orderBy("ts")
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     q = linear_quantiles("value", [0.25, 0.5, 0.75]).over(whole)
     z = (F.col("value") - F.col("_q")[1]) / nonzero_or_one(F.col("_q")[2] - F.col("_q")[0])
-    frame = Window.partitionBy("asset", "measure").orderBy("ts").rowsBetween(-(window - 1), 0)
+    frame = series.rowsBetween(-(window - 1), 0)
     out = (df.withColumn("_q", q).withColumn("_z", z)
            .withColumn("_n", F.count("_z").over(frame))
            .withColumn("_m", F.percentile("_z", F.lit(0.5)).over(frame)))
@@ -88,10 +91,11 @@ def split_long_gaps(df: DataFrame, threshold: int = 48, label: str | None = "ano
     An hour is empty when all its measure values (and the label) are null. Gap-and-island on the hour number:
     the previous and next non-empty hour of every row come from range frames, so no row-level self join is needed.
     """
-    hour = Window.partitionBy("asset", "ts")
     line = Window.partitionBy("asset").orderBy("_hn")
+    # The hour's rows are the peers of the current row in the machine's hour order, so the same sort serves this
+    # frame and the running frames below.
     d = (df.withColumn("_hn", hour_number("ts"))
-         .withColumn("_full", F.max(_has_data(label).cast("int")).over(hour)))
+         .withColumn("_full", F.max(_has_data(label).cast("int")).over(line.rangeBetween(0, 0))))
     data_hour = F.when(F.col("_full") == 1, F.col("_hn"))
     # Both frames grow from the start of their ordering, which Spark evaluates in one pass; a frame running to
     # the unbounded end would be recomputed for every row.
