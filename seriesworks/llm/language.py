@@ -19,18 +19,19 @@ LEVEL = 6
 BLOCK = 4096
 SHORT, SLICES = 400, 16
 
+
 def train_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text",
                        samples: int = 200, sample_chars: int = 2_000) -> dict[str, bytes]:
-    """One dictionary per language: lower-case excerpts of ``sample_chars`` characters from up to ``samples`` labelled texts.
+    """One dictionary per language: excerpts of up to ``samples`` labelled texts, each ``sample_chars`` long, in lower case.
 
     Texts are chosen by a hash of their content. Rows without a language, or without a letter, teach nothing.
     """
-    texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
     texts = texts.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    texts = texts.select("lang", F.substring("text", 1, sample_chars).alias("text"),
-                         F.xxhash64("text").alias("draw")).distinct()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    chosen = texts.withColumn("rank", rank).filter(F.col("rank") <= samples)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = texts.select("lang", "draw").distinct().withColumn("rank", rank).filter(F.col("rank") <= samples)
+    chosen = (texts.join(F.broadcast(drawn), ["lang", "draw"])
+              .groupBy("lang", "rank").agg(F.min(F.substring("text", 1, sample_chars)).alias("text")))
     found: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "rank").collect():
         found.setdefault(row.lang, []).append(row.text.lower())
@@ -38,12 +39,14 @@ def train_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: st
     # Dictionaries of equal size, so that no language wins by having seen more.
     return {lang: "\n".join(texts).encode()[:size] for lang, texts in found.items()}
 
+
 def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     data.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False, write_checksum=False,
                                     write_dict_id=False)
 
+
 class Identifier:
     def __init__(self, dictionaries: dict[str, bytes]):
         self.languages = sorted(dictionaries)
@@ -63,6 +66,7 @@ class Identifier:
         return [sum(len(c.compress(b)) for c in compressors for b in blocks)
                 for compressors in (self.sliced if len(data) < SHORT else self.whole)]
 
+
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",
              min_margin: float = 0.002) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected``; columns of these names are replaced.

@@ -103,9 +103,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     and odd rows are as in :func:`dedup_batch`; an empty table gives an empty result.
     """
     runs = LineRuns(fanout)
-    cuts = docs.select(F.col(id_col).cast("double").alias("id")).approxQuantile(
-        "id", [i / batches for i in range(1, batches)], 0.01)
-    cuts = sorted({int(c) for c in cuts})
+    shares = [i / batches for i in range(1, batches)]
+    found = docs.agg(F.percentile_approx(id_col, shares, 1_000).alias("cuts")).first().cuts if shares else None
+    cuts = sorted(set(found or []))
     bounds = list(zip([None, *cuts], [*cuts, None]))
     parts = []
     for low, high in bounds:
