@@ -24,8 +24,8 @@ from seriesworks.llm.common import whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = float("inf")
-CACHED_PIECES = 250_000
-CACHED_PAIRS = 1_000_000
+CACHED_PIECES = 120_000
+CACHED_PAIRS = 250_000
 
 
 def read_ranks(spark, path: str) -> list[bytes]:
@@ -69,12 +69,13 @@ class Vocabulary:
         return {token: i for i, token in enumerate(self.tokens) if len(token) == 1 or self.halves[i]}
 
     @cached_property
-    def longest(self) -> dict[bytes, int]:
-        """The length of the longest token that ends in given bytes: its last three, or all of a shorter one."""
-        out: dict[bytes, int] = {}
+    def lengths(self) -> dict[bytes, list[int]]:
+        """How long the tokens are that end in three given bytes, longest first; the two shortest lengths come last."""
+        out: dict[bytes, set[int]] = {}
         for token in self.made:
-            out[token[-3:]] = max(out.get(token[-3:], 0), len(token))
-        return out
+            if len(token) > 2:
+                out.setdefault(token[-3:], {1, 2}).add(len(token))
+        return {end: sorted(found, reverse=True) for end, found in out.items()}
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, float, float]]:
         """The tokens that stood at one edge (0 left, 1 right) while ``token`` was merged: (bytes, from rank, to rank)."""
@@ -106,26 +107,30 @@ class Vocabulary:
 
 
 class PrefixTable:
-    """The encoding of one piece: for every prefix, the token that comes last in it."""
+    """The encoding of one piece: for every prefix, the token that comes last in it, found when first asked for."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.vocabulary, self.data, self.last = vocabulary, b"", []
+        self.vocabulary, self.data = vocabulary, b""
+        self._last: list[int | None] = []
         self.append(data)
 
-    def _extend(self, end: int) -> int:
-        """Find the last token of the prefix that ends at ``end``, the next one to be known."""
-        made, known, last, data = self.vocabulary.made, self.vocabulary.known_pairs, self.last, self.data
-        most = self.vocabulary.longest.get(data[end - 3 if end > 3 else 0:end], 2)
-        for start in range(end - most if end > most else 0, end):
-            token = made.get(data[start:end])
+    def last(self, end: int) -> int:
+        """The last token of the prefix of ``end`` bytes."""
+        token = self._last[end - 1]
+        if token is not None:
+            return token
+        made, known, data = self.vocabulary.made, self.vocabulary.known_pairs, self.data
+        for length in self.vocabulary.lengths.get(data[end - 3:end], (2, 1)) if end > 2 else range(end, 0, -1):
+            start = end - length
+            token = made.get(data[start:end]) if start >= 0 else None
             if token is None:
                 continue
             if start:
-                pair = last[start - 1], token
+                pair = self._last[start - 1] or self.last(start), token
                 valid = known.get(pair)
                 if not (self.vocabulary.valid_pair(*pair) if valid is None else valid):
                     continue
-            last.append(token)
+            self._last[end - 1] = token
             return token
         raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
 
@@ -133,8 +138,10 @@ class PrefixTable:
         """Go on after the present end; nothing before it is worked out again."""
         begin = len(self.data)
         self.data += more
-        for end in range(begin + 1, len(self.data) + 1):
-            self._extend(end)
+        self._last += [None] * len(more)
+        # Now and then an entry is filled in, so that looking one up never goes far back.
+        for end in range(begin + 100, len(self.data), 100):
+            self.last(end)
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in the place of bytes [start, end) and return how many entries were worked out anew.
@@ -142,22 +149,24 @@ class PrefixTable:
         Behind the edit, entries depend on as many bytes and entries as the longest token has. Once that many in a row
         are as they were before, so are all that follow.
         """
-        old, shift = self.last, len(new) - (end - start)
-        self.data = self.data[:start] + new + self.data[end:]
-        self.last = old[:start]
-        reach, same = max(self.vocabulary.longest.values()), 0
+        old = PrefixTable(self.vocabulary)
+        old.data, old._last = self.data, self._last
+        shift = len(new) - (end - start)
+        self.data = old.data[:start] + new + old.data[end:]
+        self._last = old._last[:start] + [None] * (len(self.data) - start)
+        reach, same = max(map(len, self.vocabulary.made)), 0
         for at in range(start, len(self.data)):
             if same >= reach:
-                self.last += old[at - shift:]
+                self._last[at:] = old._last[at - shift:]
                 return at - start
-            token = self._extend(at + 1)
-            same = same + 1 if at >= start + len(new) and old[at - shift] == token else 0
+            token = self.last(at + 1)
+            same = same + 1 if at >= start + len(new) and token == old.last(at - shift + 1) else 0
         return len(self.data) - start
 
     def ids(self) -> list[int]:
         out, end = [], len(self.data)
         while end:
-            out.append(self.last[end - 1])
+            out.append(self.last(end))
             end -= len(self.vocabulary.tokens[out[-1]])
         return out[::-1]
 
@@ -170,24 +179,24 @@ class Encoder:
         self._recent: dict[str, tuple[int, ...]] = {}
         self._older: dict[str, tuple[int, ...]] = {}
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        ids = self._older.get(piece)
-        if ids is None:
-            data = piece.encode()
-            # A piece that is a token stands for itself, also where merging would not make it.
-            whole = self.vocabulary.ids.get(data)
-            ids = (whole,) if whole is not None else tuple(PrefixTable(self.vocabulary, data).ids())
-        if len(self._recent) >= CACHED_PIECES:
-            self._recent, self._older = {}, self._recent
-        if len(piece) <= 64:
-            self._recent[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
+    def _ids(self, piece: str) -> tuple[int, ...]:
+        data = piece.encode()
+        # A piece that is a token stands for itself, also where merging would not make it.
+        whole = self.vocabulary.ids.get(data)
+        return tuple(PrefixTable(self.vocabulary, data).ids()) if whole is None else (whole,)
+
+    def encode(self, text: str) -> np.ndarray:
+        recent, out = self._recent, []
         for piece in self.pattern.findall(text):
-            out += self._recent.get(piece) or self._piece(piece)
-        return out
+            ids = recent.get(piece)
+            if ids is None:
+                ids = self._older.get(piece) or self._ids(piece)
+                if len(piece) <= 64:
+                    recent[piece] = ids
+            out += ids
+        if len(recent) > CACHED_PIECES:
+            self._recent, self._older = {}, recent
+        return np.array(out, np.int32)
 
 
 def encode_texts(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_col: str = "text",
@@ -202,7 +211,7 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", t
         encoder = Encoder(own, pattern)
         for batch in batches:
             for part in _slices(batch):
-                rows = [np.array(encoder.encode(text), dtype=np.int32) for text in part.column(1).to_pylist()]
+                rows = [encoder.encode(text) for text in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], [id_col, "ids"])
@@ -217,10 +226,21 @@ def decode_ids(encoded: DataFrame, tokens: list[bytes], ids_col: str = "ids") ->
     at = names.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = np.frombuffer(b"".join(tokens), np.uint8)
+        sizes = np.array([len(t) for t in tokens])
+        begins = np.cumsum(sizes) - sizes
         for batch in batches:
             for part in _slices(batch):
-                texts = [None if ids is None else b"".join(map(tokens.__getitem__, ids))
-                         for ids in part.column(at).to_pylist()]
+                texts = []
+                for row in part.column(at):
+                    if row.values is None:
+                        texts.append(None)
+                        continue
+                    ids = row.values.to_numpy()
+                    size = sizes[ids]
+                    # Where each byte of the text lies in the joined tokens.
+                    places = np.arange(size.sum()) + np.repeat(begins[ids] - (np.cumsum(size) - size), size)
+                    texts.append(letters[places].tobytes())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*names, "decoded"])
 
     rows = encoded.select(*names)

@@ -57,7 +57,8 @@ def test_prefix_table_appends_and_edits_like_a_fresh_one(tokens):
         new = tokens[draw.randrange(3000)] * draw.randrange(3)
         held.replace(start, end, new)
         fresh = bpe.PrefixTable(vocabulary, data[:start] + new + data[end:])
-        assert (held.data, held.last, held.ids()) == (fresh.data, fresh.last, fresh.ids())
+        assert held.data == fresh.data and held.ids() == fresh.ids()
+        assert all(held.last(i) == fresh.last(i) for i in range(1, len(fresh.data) + 1))
     long = bpe.PrefixTable(vocabulary, b"some words " * 500)
     assert long.replace(10, 11, b"X") < 1000
 
