@@ -53,7 +53,7 @@ class ModelParams:
     threshold: float = 0.5
     n_estimators: int = 2
     max_samples: int = 256
-    max_features: float = 1.0
+    max_features: float | int = 1  # a whole number counts features, a fraction is a share of them
     seed: int = 42
     terminating_recall: float = 0.4
     max_fpr: float = 0.2

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from seriesworks.functions.text import trim_ws
 
 
+def ntz(moment: dt.datetime) -> Column:
+    """A time without zone as a literal; passing the datetime itself would shift it by the driver's own time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,7 +26,7 @@ def hour_floor(ts: Column | str) -> Column:
 
 def hour_number(ts: Column | str) -> Column:
     """Whole hours since 1970-01-01 of a timestamp without time zone (for hour-based range frames)."""
-    return F.timestamp_diff("HOUR", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), col_of(ts))
+    return F.timestamp_diff("HOUR", ntz(dt.datetime(1970, 1, 1)), col_of(ts))
 
 
 def add_hours(ts: Column | str, hours: int | Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesworks.config import ANOMALY, IGNORE
+from seriesworks.functions.times import ntz
 
 
 def merged_intervals(intervals: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def ignore_filter(readings: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def cutoff_filter(readings: DataFrame, cut_off: dt.datetime) -> DataFrame:
     """Keep readings strictly after the cut-off time (a literal, so it reaches the scan as a pushed filter)."""
-    return readings.filter(F.col("ts") > F.lit(cut_off).cast("timestamp_ntz"))
+    return readings.filter(F.col("ts") > ntz(cut_off))
 
 
 def annotation_out_of_range(intervals: DataFrame, readings: DataFrame) -> DataFrame:

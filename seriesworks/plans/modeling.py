@@ -54,56 +54,56 @@ def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return iforest.score(hours, nodes, min(M.max_samples, max(n_train, 1)), ["asset", "segment_id", "ts"])
 
 
-def all_windows(spark: SparkSession, data_dir: str, lookback: int | None = None,
-                clean: DataFrame | None = None) -> DataFrame:
-    """Windows of every series, with the label of each window's last hour.
-
-    The hourly vectors are materialized once: the windows are read several times (model fit, then scoring) and
-    are ``lookback`` times larger than the hours they are built from, so they are rebuilt from the saved hours
-    by one window pass rather than stored.
-    """
+def all_series(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """Every cleaned series in the fixed feature layout, marking the hours whose windows the model is fitted on:
+    normal hours of training machines. Written once, as fitting reads it many times."""
     clean = clean if clean is not None else materialize(common.cleaned(spark, data_dir))
+    features = common.feature_measures(spark, data_dir)
     scaled = fj.scaled_series(spark, data_dir, clean)
-    hours = scaled.groupBy("asset", "segment_id", "ts").agg(F.max("anomaly").alias("anomaly"))
-    vectors = materialize(wn.hour_vectors(scaled).join(hours, ["asset", "segment_id", "ts"]))
-    win = wn.sliding_windows(vectors.drop("anomaly"), lookback or M.lookback)
-    labels = vectors.select("asset", "segment_id", F.col("ts").alias("end_ts"), "anomaly")
-    return win.join(labels, ["asset", "segment_id", "end_ts"], "left")
-
-
-def fit_autoencoder(spark: SparkSession, data_dir: str, windows: DataFrame | None = None) -> pd.DataFrame:
+    held = F.map_from_entries(F.collect_list(F.struct("measure", "scaled")))
+    hours = scaled.groupBy("asset", "segment_id", "ts").agg(held.alias("held"), F.max("anomaly").alias("anomaly"))
+    present = scaled.groupBy("asset", "segment_id").agg(F.collect_set("measure").alias("measures")).select(
+        "asset", "segment_id", F.array(*[F.array_contains("measures", f) for f in features]).alias("present"))
+    train = fj.manifest(spark, data_dir).filter("partition = 'train'").select("asset", F.lit(True).alias("is_train"))
+    hours = hours.join(present, ["asset", "segment_id"]).join(train, "asset", "left")
+    values = F.array(*[F.when(F.col("present")[i], F.col("held")[f]).otherwise(0.0) for i, f in enumerate(features)])
+    fit = F.coalesce(F.col("is_train") & (F.col("anomaly") == 0), F.lit(False))
+    return materialize(linear_ae.series_of(
+        hours.select("asset", "segment_id", "ts", "present", values.alias("features"), fit.alias("fit"))))
+
+
+def fit_autoencoder(spark: SparkSession, data_dir: str, series: DataFrame) -> pd.DataFrame:
     """Linear autoencoder fitted on windows of training machines that end in a normal hour."""
-    windows = windows if windows is not None else all_windows(spark, data_dir)
-    train = windows.join(fj.manifest(spark, data_dir).filter("partition = 'train'").select("asset"), "asset")
-    return linear_ae.fit(train.filter("anomaly = 0"), M.n_components, seed=M.seed)
+    width = len(common.feature_measures(spark, data_dir))
+    return linear_ae.fit(series, width, M.lookback, M.n_components, seed=M.seed)
 
 
 def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruction error of every window, over its last hour and over the whole window."""
-    windows = all_windows(spark, data_dir)
-    params = fit_autoencoder(spark, data_dir, windows)
-    return linear_ae.reconstruction_error(windows, params)
+    series = all_series(spark, data_dir)
+    params = fit_autoencoder(spark, data_dir, series)
+    return linear_ae.reconstruction_error(series, params)
 
 
 def window_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent vector of every window under the fitted linear autoencoder."""
-    windows = all_windows(spark, data_dir)
-    return linear_ae.encode(windows, fit_autoencoder(spark, data_dir, windows))
+    series = all_series(spark, data_dir)
+    return linear_ae.encode(series, fit_autoencoder(spark, data_dir, series))
 
 
 def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window errors attached to the hours of every cleaned series (null for hours without a window)."""
     clean = materialize(common.cleaned(spark, data_dir))
     hours = clean.select("asset", "segment_id", "ts").distinct()
-    windows = all_windows(spark, data_dir, clean=clean)
-    errors = linear_ae.reconstruction_error(windows, fit_autoencoder(spark, data_dir, windows))
+    series = all_series(spark, data_dir, clean)
+    errors = linear_ae.reconstruction_error(series, fit_autoencoder(spark, data_dir, series))
     return wn.align_scores(hours, errors.select("asset", "segment_id", "end_ts", "error"))
 
 
-def _window_hours(spark: SparkSession, data_dir: str, windows: DataFrame, params: pd.DataFrame,
+def _window_hours(spark: SparkSession, data_dir: str, series: DataFrame, params: pd.DataFrame,
                   clean: DataFrame) -> DataFrame:
     """Hourly error (the window ending at the hour), operating state and truth, per partition."""
-    err = linear_ae.reconstruction_error(windows, params).select("asset", "segment_id", F.col("end_ts").alias("ts"),
+    err = linear_ae.reconstruction_error(series, params).select("asset", "segment_id", F.col("end_ts").alias("ts"),
                                                                   F.col("error").alias("score"))
     flags = fj.fe.operating_flag(clean).select("asset", "segment_id", "ts", "operating")
     truth = clean.select("asset", "segment_id", "ts", F.col("anomaly").alias("truth")).distinct()
@@ -119,9 +119,9 @@ def train_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None
     With ``out_dir`` the scaler table, the model, the threshold and the evaluation table are written there.
     """
     clean = materialize(common.cleaned(spark, data_dir))
-    windows = all_windows(spark, data_dir, clean=clean)
-    params = fit_autoencoder(spark, data_dir, windows)
-    hours = _window_hours(spark, data_dir, windows, params, clean)
+    series = all_series(spark, data_dir, clean)
+    params = fit_autoencoder(spark, data_dir, series)
+    hours = _window_hours(spark, data_dir, series, params, clean)
     val = hours.filter("partition = 'val'")
     sweep = ev.threshold_sweep(val, M.terminating_recall)
     best = ev.best_threshold(sweep, M.max_fpr, M.threshold).collect()[0]
@@ -153,16 +153,15 @@ def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None
     """Inference entry point: hourly predictions of every machine from its windows.
 
     Uses the saved model and threshold of ``model_dir``, or fits them from the training data when none is given.
-    Machines without a window (series too short) or without a model for their measure set get no score and are
-    reported in ``skipped`` when ``out_dir`` is given, with hourly and daily predictions per machine.
+    Machines without a window (series too short) get no score and are reported in ``skipped`` when ``out_dir`` is given, with hourly and daily predictions per machine.
     """
     clean = materialize(common.cleaned(spark, data_dir))
-    windows = all_windows(spark, data_dir, clean=clean)
+    series = all_series(spark, data_dir, clean)
     if model_dir:
         params, threshold = load_model(spark, model_dir)
     else:
-        params, threshold = fit_autoencoder(spark, data_dir, windows), M.threshold
-    err = linear_ae.reconstruction_error(windows, params).select(
+        params, threshold = fit_autoencoder(spark, data_dir, series), M.threshold
+    err = linear_ae.reconstruction_error(series, params).select(
         "asset", F.col("end_ts").alias("ts"), F.col("error").alias("score"))
     flags = fj.fe.operating_flag(clean).select("asset", "ts", "operating")
     scored = err.join(flags, ["asset", "ts"])

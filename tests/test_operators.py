@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from seriesworks.operators import clean as cl
 from seriesworks.operators import evaluate as ev
 from seriesworks.operators import features as fe
 from seriesworks.operators import iforest
+from seriesworks.operators import labels
 from seriesworks.operators import linear_ae
 from seriesworks.operators import scale as sc
 from seriesworks.operators import split as sp
@@ -206,23 +208,50 @@ def test_iforest_separates_outliers_and_matches_tree_walk(spark):
         assert math.isclose(scored["score"].iloc[i], walk(test[i]), rel_tol=1e-9)
 
 
-def test_linear_autoencoder_matches_exact_pca(spark):
+def test_linear_autoencoder_matches_exact_eigenvectors(spark):
+    """120 dimensions, a slowly falling spectrum and blocks of 16: only a converged fit agrees."""
     rng = np.random.default_rng(5)
-    n, k = 400, 2
-    basis = rng.normal(size=(2, 6))
-    x = rng.normal(size=(n, 2)) @ basis + 0.01 * rng.normal(size=(n, 6))
-    rows = [("A", 0, t, ["a", "b"], w.reshape(3, 2).tolist()) for t, w in zip(hours(n), x)]
-    windows = spark.createDataFrame(rows, "asset string, segment_id int, end_ts timestamp_ntz, "
-                                          "measures array<string>, window array<array<double>>")
-    params = linear_ae.fit(windows, k=k, iterations=6)
-    err = linear_ae.reconstruction_error(windows, params).orderBy("end_ts").toPandas()
-    xc = x - x.mean(axis=0)
-    vals, vecs = np.linalg.eigh(xc.T @ xc / n)
-    top = vecs[:, np.argsort(vals)[::-1][:k]]
-    exact = ((xc - xc @ top @ top.T) ** 2)
-    assert np.allclose(err["error_window"].to_numpy(), exact.mean(axis=1), rtol=1e-4, atol=1e-8)
-    assert np.allclose(err["error"].to_numpy(), exact[:, -2:].mean(axis=1), rtol=1e-4, atol=1e-8)
-    enc = linear_ae.encode(windows, params).orderBy("end_ts").toPandas()
-    z = np.array(enc["encoding"].tolist())
-    assert z.shape == (n, k)
-    assert np.allclose(np.abs(z), np.abs(xc @ top), rtol=1e-3, atol=1e-6)
+    width, lookback, k, n = 10, 12, 8, 700
+    x = rng.normal(size=(n, width)).cumsum(axis=0) * 0.1 + rng.normal(size=(n, width)) * np.linspace(2, 1, width)
+    reported = [True] * 8 + [False] * 2
+    x[:, 8:] = 0
+    x[300, 2] = np.nan
+    rows = [("A" if t < 500 else "V", 0, h, [float(v) for v in x[t]], reported, t < 500 and t % 5 > 0)
+            for t, h in enumerate(hours(n))]
+    table = spark.createDataFrame(rows, "asset string, segment_id int, ts timestamp_ntz, features array<double>, "
+                                        "present array<boolean>, fit boolean")
+    series = linear_ae.series_of(table)
+    params = linear_ae.fit(series, width, lookback, k)
+
+    ends = [t for t in range(n) if t >= lookback - 1 and not (500 <= t < 500 + lookback - 1)
+            and not np.isnan(x[t - lookback + 1:t + 1]).any()]
+    windows = np.array([x[t - lookback + 1:t + 1].ravel() for t in ends])
+    fitted = windows[[t < 500 and t % 5 > 0 for t in ends]]
+    values, vectors = np.linalg.eigh(np.cov(fitted.T, bias=True))
+    top = vectors[:, ::-1][:, :k]
+    found = np.array(params["components"][0]).reshape(k, -1).T
+    assert params["n"][0] == len(fitted)
+    assert np.allclose(np.abs((found * top).sum(axis=0)), 1, atol=1e-6)
+
+    centred = windows - fitted.mean(axis=0)
+    squares = ((centred - centred @ top @ top.T) ** 2).reshape(len(ends), lookback, width)[:, :, :8]
+    err = linear_ae.reconstruction_error(series, linear_ae.params_frame(spark, params).toPandas()).orderBy("end_ts").toPandas()
+    assert list(err["end_ts"]) == [hours(n)[t] for t in ends]
+    assert set(err["asset"]) == {"A", "V"}
+    assert np.allclose(err["error"], squares[:, -1].mean(axis=1), rtol=1e-6)
+    assert np.allclose(err["error_window"], squares.mean(axis=(1, 2)), rtol=1e-6)
+    codes = np.array(linear_ae.encode(series, params).orderBy("end_ts").toPandas()["encoding"].tolist())
+    assert np.allclose(np.abs(codes), np.abs(centred @ top), atol=1e-5)
+
+
+def test_cut_off_does_not_move_with_the_local_time_zone(spark, monkeypatch):
+    rows = [(dt.datetime(2021, 6, 30, 20), "before"), (dt.datetime(2021, 7, 1), "at"), (dt.datetime(2021, 7, 1, 1), "after")]
+    readings = spark.createDataFrame([(str(t), name) for t, name in rows], "ts string, name string").select(
+        F.col("ts").cast("timestamp_ntz").alias("ts"), "name")
+    for zone in ("Asia/Singapore", "America/New_York", "UTC"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        kept = labels.cutoff_filter(readings, dt.datetime(2021, 7, 1)).select("name").collect()
+        assert [r.name for r in kept] == ["after"], zone
+    monkeypatch.undo()
+    time.tzset()

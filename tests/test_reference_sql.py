@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from table_rows import assert_same_rows, data_root, duck
 from seriesworks.plans import cleaning, evaluation, features, ingest, reference_sql, scoring, windows
 
 JOBS = {
