@@ -24,7 +24,7 @@ from seriesworks.llm.common import whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = float("inf")
-CACHED_PIECES = 120_000
+CACHED_PIECES = 80_000
 CACHED_PAIRS = 250_000
 
 
