@@ -1,6 +1,7 @@
 """Fleet-wide aggregates whose groups can be arbitrarily large: exact quantiles and suffix sums.
 
-A plain ``percentile`` keeps every value of a group in one task, and a running sum over one group's window
+The groups are large but few (measures, partitions), so what is kept per group is broadcast to the rows: a join on such
+a key would otherwise send a third of all rows to one task. A plain ``percentile`` keeps every value of a group in one task, and a running sum over one group's window
 runs in one task too; over a whole fleet a single group may hold billions of rows. These versions split the work:
 
 * ``exact_quantiles`` first brackets each wanted rank with an approximate quantile sketch (mergeable, partially
@@ -44,7 +45,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: li
         cols.append(F.when(small, F.lit(float("-inf"))).otherwise(F.col("_p")[2 * i]).alias(f"_lo{i}"))
         cols.append(F.when(small, F.lit(float("inf"))).otherwise(F.col("_p")[2 * i + 1]).alias(f"_hi{i}"))
     brackets = stats.select(*group_cols, "_n", *cols)
-    joined = df.filter(v.isNotNull()).select(*group_cols, value_col).join(brackets, group_cols)
+    joined = df.filter(v.isNotNull()).select(*group_cols, value_col).join(F.broadcast(brackets), group_cols)
     aggs = [F.first("_n").alias("_n")]
     for i in range(len(qs)):
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
@@ -59,10 +60,12 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: li
         below, eqlo = F.col(f"_below{i}"), F.col(f"_eqlo{i}")
         mid, eqhi = F.col(f"_mid{i}"), F.col(f"_eqhi{i}")
         m = F.size(mid)
-        return (F.when(k < below, F.lit(None).cast("double"))
+        missed = F.raise_error(F.lit(f"a quantile of {value_col} lies outside its bracket")).cast("double")
+        return (F.when(k < below, missed)
                 .when(k < below + eqlo, F.col(f"_lo{i}"))
                 .when(k < below + eqlo + m, F.element_at(mid, (k - below - eqlo + 1).cast("int")))
-                .when(k < below + eqlo + m + eqhi, F.col(f"_hi{i}")))
+                .when(k < below + eqlo + m + eqhi, F.col(f"_hi{i}"))
+                .otherwise(missed))
 
     out = []
     for i, q in enumerate(qs):
@@ -82,7 +85,7 @@ def suffix_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
     d = df if group_cols else df.withColumn("_all", F.lit(0))
     fracs = [i / buckets for i in range(1, buckets)]
     bounds = d.groupBy(*g).agg(F.percentile_approx(order_col, fracs, accuracy).alias("_b"))
-    d = d.join(bounds, g).withColumn("_bk", F.size(F.filter("_b", lambda b: b < F.col(order_col)))).drop("_b")
+    d = d.join(F.broadcast(bounds), g).withColumn("_bk", F.size(F.filter("_b", lambda b: b < F.col(order_col)))).drop("_b")
     inner = Window.partitionBy(*g, "_bk").orderBy(F.col(order_col).desc()).rangeBetween(Window.unboundedPreceding, 0)
     for c in sum_cols:
         d = d.withColumn(f"_in_{c}", F.sum(c).over(inner))
@@ -90,7 +93,7 @@ def suffix_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
     above_w = Window.partitionBy(*g).orderBy(F.col("_bk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*g, "_bk", *[F.coalesce(F.sum(f"_t_{c}").over(above_w), F.lit(0)).alias(f"_up_{c}")
                                         for c in sum_cols])
-    d = d.join(totals, g + ["_bk"])
+    d = d.join(F.broadcast(totals), g + ["_bk"])
     for c in sum_cols:
         d = d.withColumn(f"{c}_ge", F.col(f"_in_{c}") + F.col(f"_up_{c}")).drop(f"_in_{c}", f"_up_{c}")
     d = d.drop("_bk")

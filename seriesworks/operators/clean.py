@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seriesworks.config import CONDITION, SPEED, CleanParams
 from seriesworks.functions.stats import linear_quantiles, nonzero_or_one
 from seriesworks.functions.times import hour_floor, hour_number
+from seriesworks.session import materialize
 
 UNBOUNDED = Window.unboundedPreceding
 
@@ -28,23 +29,31 @@ def negatives_to_null(df: DataFrame) -> DataFrame:
     return df.withColumn("value", F.when(F.col("value") < 0, F.lit(None).cast("double")).otherwise(F.col("value")))
 
 
+def hourly_means(df: DataFrame, label: str | None = "anomaly") -> DataFrame:
+    """One row per (asset, measure, hour ``_h``) with readings: their mean and, with a label, the distinct reading
+    times with their labels (``_seen``)."""
+    aggs = [F.avg("value").alias("value")]
+    if label:
+        aggs.append(F.collect_set(F.struct("ts", label)).alias("_seen"))
+    return df.withColumn("_h", hour_floor("ts")).groupBy("asset", "measure", "_h").agg(*aggs)
+
+
 def resample_hourly(df: DataFrame, label: str | None = "anomaly") -> DataFrame:
     """Hourly means on a complete grid from each machine's first to last hour, every measure at every hour.
 
-    The raw rows are reduced to one row per (asset, measure, hour) by a partially aggregated hash aggregate before
-    anything is keyed by machine alone. The label of an hour is the mean over the machine's distinct reading times
-    in it, null if it has none.
+    The raw rows are read once and reduced to one row per (asset, measure, hour). That table is saved, as the grid
+    needs it several times. The label of an hour is the mean over the machine's distinct reading times in it, null if
+    it has none.
     """
-    d = df.withColumn("_h", hour_floor("ts"))
-    vals = d.groupBy("asset", "measure", "_h").agg(F.avg("value").alias("value"))
+    vals = materialize(hourly_means(df, label))
     span = vals.groupBy("asset").agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
     hours = span.select("asset", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("_h"))
     measures = vals.select("asset", "measure").distinct()
     grid = hours.join(measures, "asset")
-    out = grid.join(vals, ["asset", "measure", "_h"], "left")
+    out = grid.join(vals.select("asset", "measure", "_h", "value"), ["asset", "measure", "_h"], "left")
     cols = ["asset", "measure", F.col("_h").alias("ts"), "value"]
     if label:
-        lab = (d.select("asset", "ts", "_h", label).distinct()
+        lab = (vals.select("asset", "_h", F.explode("_seen").alias("_s")).select("asset", "_h", "_s.*").distinct()
                .groupBy("asset", "_h").agg(F.avg(F.col(label).cast("double")).alias(label)))
         out = out.join(lab, ["asset", "_h"], "left")
         cols.append(label)

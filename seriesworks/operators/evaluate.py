@@ -230,7 +230,7 @@ def precision_recall_curve(hours: DataFrame, partition: str = "partition") -> Da
                                             F.count(F.when(F.col("truth") != 1, 1)).alias("neg"))
     sums = suffix_sums(hist, [partition], "score", ["pos", "neg"])
     totals = h.groupBy(partition).agg(F.count(F.when(F.col("truth") == 1, 1)).alias("P"))
-    d = sums.join(totals, partition)
+    d = sums.join(F.broadcast(totals), partition)
     tp, fp = F.col("pos_ge"), F.col("neg_ge")
     return d.select(partition, F.col("score").alias("threshold"), safe_ratio(tp, tp + fp).alias("precision"),
                     safe_ratio(tp, F.col("P")).alias("recall"))

@@ -59,7 +59,7 @@ def error_profile(scored: DataFrame, partition: str = "partition") -> DataFrame:
     """Maximum and 95/75/50 % quantiles of the scores per partition, exact, without one task per partition."""
     q = exact_quantiles(scored, [partition], "score", [0.95, 0.75, 0.5], ["p95", "p75", "p50"])
     mx = scored.groupBy(partition).agg(F.max("score").alias("max_score"))
-    return q.join(mx, partition).select(partition, "max_score", "p95", "p75", "p50", "n")
+    return q.join(F.broadcast(mx), partition).select(partition, "max_score", "p95", "p75", "p50", "n")
 
 
 def approx_score_quantiles(latest: DataFrame, accuracy: int = 10000) -> DataFrame:

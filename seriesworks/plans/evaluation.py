@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesworks.config import DEFAULTS
 from seriesworks.operators import evaluate as ev
 from seriesworks.operators import scores as sc
 from seriesworks.plans import common
 from seriesworks.plans.scoring import latest, with_partition
+from seriesworks.session import materialize
 
 M = DEFAULTS.model
 
@@ -18,33 +20,44 @@ def hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.truth_and_pred(latest(spark, data_dir), common.intervals(spark, data_dir), M.threshold)
 
 
+def saved_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same hours, saved once for jobs that go through them several times."""
+    return materialize(hours(spark, data_dir))
+
+
+def partition_hours(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
+    """Saved hours of the machines in the split manifest, with their partition; of one partition if named."""
+    d = with_partition(hours(spark, data_dir), spark, data_dir)
+    return materialize(d.filter(F.col("partition") == only) if only else d)
+
+
 def pointwise_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.pointwise_metrics(hours(spark, data_dir))
 
 
 def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.label_segments(hours(spark, data_dir))
+    return ev.label_segments(saved_hours(spark, data_dir))
 
 
 def overlap_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.overlap_confusion(hours(spark, data_dir))
+    return ev.overlap_confusion(saved_hours(spark, data_dir))
 
 
 def overlap_true_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.overlap_true_negatives(hours(spark, data_dir))
+    return ev.overlap_true_negatives(saved_hours(spark, data_dir))
 
 
 def overlap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.overlap_metrics(hours(spark, data_dir))
+    return ev.overlap_metrics(saved_hours(spark, data_dir))
 
 
 def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pointwise and overlap metrics per partition and machine."""
-    return ev.evaluation_table(with_partition(hours(spark, data_dir), spark, data_dir))
+    return ev.evaluation_table(partition_hours(spark, data_dir))
 
 
 def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.partition_summary(evaluate_scores(spark, data_dir))
+    return ev.partition_summary(materialize(evaluate_scores(spark, data_dir)))
 
 
 def top_bottom_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +65,7 @@ def top_bottom_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    val = with_partition(hours(spark, data_dir), spark, data_dir).filter("partition = 'val'")
-    return ev.threshold_sweep(val, M.terminating_recall)
+    return ev.threshold_sweep(partition_hours(spark, data_dir, "val"), M.terminating_recall)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +73,7 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.precision_recall_curve(with_partition(hours(spark, data_dir), spark, data_dir))
+    return ev.precision_recall_curve(partition_hours(spark, data_dir))
 
 
 def anomaly_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from seriesworks.functions.distributed import exact_quantiles
 from seriesworks.operators import clean as cl
 from seriesworks.operators import evaluate as ev
 from seriesworks.operators import features as fe
@@ -255,3 +256,14 @@ def test_cut_off_does_not_move_with_the_local_time_zone(spark, monkeypatch):
         assert [r.name for r in kept] == ["after"], zone
     monkeypatch.undo()
     time.tzset()
+
+
+def test_exact_quantiles_of_a_large_group_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    groups = {"a": rng.normal(size=4000), "b": np.repeat(rng.normal(size=7), 500), "c": np.array([1.5])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.95], accuracy=200).collect()}
+    for g, values in groups.items():
+        assert got[g]["n"] == len(values)
+        assert np.allclose([got[g][f"q{i}"] for i in range(3)], np.quantile(values, [0.25, 0.5, 0.95]))
