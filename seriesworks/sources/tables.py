@@ -16,16 +16,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-class Tables:
-    """Lazy access to the tables of one data folder: ``Tables(spark, d).sensor_readings``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)

@@ -1,17 +1,18 @@
 """Continuous ingest of sensor exports into the clean readings table.
 
 Export rows land as parquet files in a landing folder, in the order they are received. A Structured Streaming
-file source picks them up and every micro-batch is merged into two tables under ``table_dir``:
+file source picks them up and every micro-batch adds its own partition to two tables under ``table_dir``:
 
-* ``file_readings`` - one row per (asset, measure, ts, source_file): the file's lowest sheet row for that reading.
-* ``readings`` - the clean table, one row per (asset, measure, ts), the same rows the batch ingest produces.
-* ``quarantine`` - rows without a reading time, kept per batch for inspection.
+* ``file_readings`` - one row per (asset, measure, ts, source_file) of the batch: its lowest sheet row.
+* ``quarantine`` - rows without a reading time, kept for inspection.
 
-Both reading tables are partitioned by the day of the reading. A batch touches only the days it carries, so only
-those partitions are read, merged and rewritten (dynamic partition overwrite); rows arriving days late are merged
-into their own day like any other row, and no watermark drops them. The merge is a pure function of the set of
-rows seen so far, so replaying a batch after a failure rewrites the same rows: a restart from the checkpoint loses
+A batch writes nothing but its own partition (``batch_id``), however late its rows are, and never touches rows of other
+batches. A batch that is interrupted and replayed writes the same partition again, so a restart from the checkpoint loses
 nothing and counts nothing twice.
+
+``read_clean_readings`` merges the batches into the rows that the batch ingest gives. ``compact`` saves the merged file
+rows of all batches so far as a new snapshot, to be run now and then so that readers merge only what came after it. A
+snapshot counts once its number is in ``snapshots_done``, written last. Nothing is ever replaced or removed.
 """
 
 from __future__ import annotations
@@ -39,66 +40,57 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module wrote in the same batch."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def file_level(rows: DataFrame) -> DataFrame:
-    """One row per (asset, measure, ts, source_file): the lowest sheet row and its value, with the day."""
-    best = F.min(F.struct("sheet_row", "value")).alias("_b")
-    return (rows.groupBy(*FILE_KEY).agg(best)
-            .select(*FILE_KEY, F.col("_b.sheet_row").alias("sheet_row"), F.col("_b.value").alias("value"),
-                    F.to_date("ts").alias("day")))
+    """One row per (asset, measure, ts, source_file): the lowest sheet row and its value."""
+    return (rows.groupBy(*FILE_KEY).agg(F.min(F.struct("sheet_row", "value")).alias("_b"))
+            .select(*FILE_KEY, "_b.sheet_row", "_b.value"))
 
 
 def clean_from_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clean readings of file-level rows: mean of the files' non-null values and the number of files."""
-    merged = (files.groupBy("asset", "measure", "ts", "day")
+    merged = (files.groupBy("asset", "measure", "ts")
               .agg(F.avg("value").alias("value"), F.count("source_file").cast("int").alias("n_sources")))
-    return known_measures(merged, catalog).select(*CLEAN_COLUMNS, "day")
-
-
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-
-
-def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, catalog: DataFrame) -> None:
-    """Upsert one micro-batch of raw export rows into the reading tables (idempotent per ``batch_id``)."""
-    spark = batch.sparkSession
-    (quarantined(batch).withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(_path(table_dir, "quarantine")))
-
-    new = file_level(normalised(batch).select(*FILE_KEY, "sheet_row", "value"))
-    staging = _path(table_dir, f"_staging/batch={int(batch_id)}")
-    new.write.mode("overwrite").parquet(staging + "/new")
-    new = spark.read.parquet(staging + "/new")
-    # The calendar days a batch carries: a short list, whatever the batch size.
-    days = [r["day"] for r in new.select("day").distinct().collect()]
-    if not days:
-        _remove_own(spark, staging)
-        return
-    files_path = _path(table_dir, "file_readings")
-    rows = new
-    if _exists(spark, files_path):
-        old = spark.read.parquet(files_path).filter(F.col("day").isin(days))
-        rows = old.select(*new.columns).unionByName(new)
-    best = F.min(F.struct("sheet_row", "value")).alias("_b")
-    merged = (rows.groupBy(*FILE_KEY, "day").agg(best)
-              .select(*FILE_KEY, F.col("_b.sheet_row").alias("sheet_row"), F.col("_b.value").alias("value"), "day"))
-    # Written aside first: the merged days are read from the table they are about to replace.
-    merged.write.mode("overwrite").parquet(staging + "/merged")
-    merged = spark.read.parquet(staging + "/merged")
-    _overwrite_days(merged, files_path)
-    _overwrite_days(clean_from_files(merged, catalog), _path(table_dir, "readings"))
-    _remove_own(spark, staging)
-
-
-def start_readings_stream(spark: SparkSession, landing: str, table_dir: str, checkpoint: str, catalog: DataFrame,
+    return known_measures(merged, catalog).select(*CLEAN_COLUMNS)
+
+
+def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Write one micro-batch of raw export rows as its own partition of both tables."""
+    rows = file_level(normalised(batch).select(*FILE_KEY, "sheet_row", "value"))
+    for name, part in (("quarantine", quarantined(batch)), ("file_readings", rows)):
+        part.write.mode("overwrite").parquet(_path(table_dir, f"{name}/batch_id={int(batch_id)}"))
+
+
+def _last_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """The last batch in the newest complete snapshot."""
+    done = _path(table_dir, "snapshots_done")
+    return spark.read.parquet(done).agg(F.max("upto")).first()[0] if _exists(spark, done) else None
+
+
+def _file_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """File-level rows of all batches: the newest snapshot and the batches after it."""
+    files = spark.read.parquet(_path(table_dir, "file_readings"))
+    upto = _last_snapshot(spark, table_dir)
+    columns = [*FILE_KEY, "sheet_row", "value"]
+    if upto is None:
+        return file_level(files.select(*columns))
+    saved = spark.read.parquet(_path(table_dir, f"snapshots/upto={upto}"))
+    return file_level(saved.select(*columns).unionByName(files.filter(F.col("batch_id") > upto).select(*columns)))
+
+
+def compact(spark: SparkSession, table_dir: str) -> int:
+    """Save the merged file rows of all finished batches as a snapshot; returns the last batch in it.
+
+    To be run while the stream stands still, for example between scheduled runs.
+    """
+    newest = spark.read.parquet(_path(table_dir, "file_readings")).agg(F.max("batch_id")).first()[0]
+    if newest != _last_snapshot(spark, table_dir):
+        _file_rows(spark, table_dir).write.mode("overwrite").parquet(_path(table_dir, f"snapshots/upto={newest}"))
+        spark.range(1).select(F.lit(newest).cast("long").alias("upto")).coalesce(1).write.mode("append").parquet(
+            _path(table_dir, "snapshots_done"))
+    return newest
+
+
+def start_readings_stream(spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
                           schema: str = READINGS_SCHEMA, available_now: bool = False,
                           processing_time: str = "1 minute", max_files_per_trigger: int | None = None
                           ) -> StreamingQuery:
@@ -111,17 +103,16 @@ def start_readings_stream(spark: SparkSession, landing: str, table_dir: str, che
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     raw = reader.parquet(landing)
-    catalog = F.broadcast(catalog.select("measure"))
     writer = (raw.writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda b, i: merge_batch(b, i, table_dir, catalog)))
+              .foreachBatch(lambda b, i: write_batch(b, i, table_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def read_clean_readings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current clean readings table written by the stream."""
-    return spark.read.parquet(_path(table_dir, "readings")).select(*CLEAN_COLUMNS)
+def read_clean_readings(spark: SparkSession, table_dir: str, catalog: DataFrame) -> DataFrame:
+    """The clean readings, one per (asset, measure, ts), of everything the stream has taken in."""
+    return clean_from_files(_file_rows(spark, table_dir), catalog)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
