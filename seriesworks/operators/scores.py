@@ -55,6 +55,17 @@ def inference_report(latest: DataFrame, threshold: float = 0.5, lookahead: int =
                          add_hours("ts", lookahead).alias("forecast_window_end"))
 
 
+def append_predictions(series: DataFrame, latest: DataFrame, threshold: float = 0.5, lookahead: int = 0) -> DataFrame:
+    """The rows of ``series`` with score and prediction of their hour, null where there is none. With a ``lookahead`` they
+    speak of a window to come: the columns are named for it and its end is added."""
+    s = floored("score")
+    tail = "_window" if lookahead else ""
+    predictions = latest.select("asset", "ts", s.alias(f"predicted_anomaly_score{tail}"),
+                                binarize(s, threshold).alias(f"predicted_anomaly{tail}"))
+    out = series.join(predictions, ["asset", "ts"], "left")
+    return out.withColumn("forecast_window_end", add_hours("ts", lookahead)) if lookahead else out
+
+
 def error_profile(scored: DataFrame, partition: str = "partition") -> DataFrame:
     """Maximum and 95/75/50 % quantiles of the scores per partition, exact, without one task per partition."""
     q = exact_quantiles(scored, [partition], "score", [0.95, 0.75, 0.5], ["p95", "p75", "p50"])

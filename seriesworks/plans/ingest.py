@@ -25,6 +25,12 @@ def combine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.combine_files(read_table(spark, data_dir, "sensor_readings"))
 
 
+def combine_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw readings of each export file as one wide frame with a column per measure of the catalogue."""
+    names = sorted(r["measure"] for r in read_table(spark, data_dir, "measure_catalog").select("measure").collect())
+    return rd.combine_measures(read_table(spark, data_dir, "sensor_readings"), names)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingestion lag per machine and day of reading."""
     return rd.late_arrival_report(read_table(spark, data_dir, "sensor_readings"))

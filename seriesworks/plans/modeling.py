@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import asdict, dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesworks.config import DEFAULTS
+from seriesworks.config import DEFAULTS, CleanParams, ModelParams
 from seriesworks.operators import evaluate as ev
 from seriesworks.operators import iforest
 from seriesworks.operators import linear_ae
@@ -18,6 +19,7 @@ from seriesworks.operators import scores as sc
 from seriesworks.operators import windows as wn
 from seriesworks.plans import common
 from seriesworks.plans import features as fj
+from seriesworks.plans import windows as wj
 from seriesworks.session import materialize
 from seriesworks.sources.tables import read_table
 
@@ -54,22 +56,31 @@ def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return iforest.score(hours, nodes, min(M.max_samples, max(n_train, 1)), ["asset", "segment_id", "ts"])
 
 
-def all_series(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
-    """Every cleaned series in the fixed feature layout, marking the hours whose windows the model is fitted on:
-    normal hours of training machines. Written once, as fitting reads it many times."""
-    clean = clean if clean is not None else materialize(common.cleaned(spark, data_dir))
-    features = common.feature_measures(spark, data_dir)
-    scaled = fj.scaled_series(spark, data_dir, clean)
+def fleet_series(scaled: DataFrame, features: list[str]) -> DataFrame:
+    """Scaled rows (with ``fit``: whether the model is fitted on windows ending there) as one row per series in the fixed
+    feature layout. Written once, as fitting reads it many times."""
     held = F.map_from_entries(F.collect_list(F.struct("measure", "scaled")))
-    hours = scaled.groupBy("asset", "segment_id", "ts").agg(held.alias("held"), F.max("anomaly").alias("anomaly"))
+    hours = scaled.groupBy("asset", "segment_id", "ts").agg(held.alias("held"), F.max("fit").alias("fit"))
     present = scaled.groupBy("asset", "segment_id").agg(F.collect_set("measure").alias("measures")).select(
         "asset", "segment_id", F.array(*[F.array_contains("measures", f) for f in features]).alias("present"))
-    train = fj.manifest(spark, data_dir).filter("partition = 'train'").select("asset", F.lit(True).alias("is_train"))
-    hours = hours.join(present, ["asset", "segment_id"]).join(train, "asset", "left")
     values = F.array(*[F.when(F.col("present")[i], F.col("held")[f]).otherwise(0.0) for i, f in enumerate(features)])
-    fit = F.coalesce(F.col("is_train") & (F.col("anomaly") == 0), F.lit(False))
+    hours = hours.join(present, ["asset", "segment_id"])
     return materialize(linear_ae.series_of(
-        hours.select("asset", "segment_id", "ts", "present", values.alias("features"), fit.alias("fit"))))
+        hours.select("asset", "segment_id", "ts", "present", values.alias("features"), "fit")))
+
+
+def train_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fj.manifest(spark, data_dir).filter("partition = 'train'").select("asset").distinct()
+
+
+def all_series(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """Every cleaned series, fitted on at the normal hours of training machines."""
+    clean = clean if clean is not None else materialize(common.cleaned(spark, data_dir))
+    scaled = fj.scaled_series(spark, data_dir, clean)
+    train = train_assets(spark, data_dir).withColumn("is_train", F.lit(True))
+    fit = F.coalesce(F.col("is_train") & (F.col("anomaly") == 0), F.lit(False))
+    return fleet_series(scaled.join(train, "asset", "left").withColumn("fit", fit),
+                        common.feature_measures(spark, data_dir))
 
 
 def fit_autoencoder(spark: SparkSession, data_dir: str, series: DataFrame) -> pd.DataFrame:
@@ -100,113 +111,166 @@ def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return wn.align_scores(hours, errors.select("asset", "segment_id", "end_ts", "error"))
 
 
-def _window_hours(spark: SparkSession, data_dir: str, series: DataFrame, params: pd.DataFrame,
-                  clean: DataFrame) -> DataFrame:
-    """Hourly error (the window ending at the hour), operating state and truth, per partition."""
-    err = linear_ae.reconstruction_error(series, params).select("asset", "segment_id", F.col("end_ts").alias("ts"),
-                                                                  F.col("error").alias("score"))
-    flags = fj.fe.operating_flag(clean).select("asset", "segment_id", "ts", "operating")
-    truth = clean.select("asset", "segment_id", "ts", F.col("anomaly").alias("truth")).distinct()
-    d = err.join(flags, ["asset", "segment_id", "ts"]).join(truth, ["asset", "segment_id", "ts"])
-    idle = F.col("operating") == 0
-    d = d.withColumn("truth", F.when(idle, 0).otherwise(F.col("truth")))
-    return materialize(d.join(fj.manifest(spark, data_dir), "asset"))
+@dataclass(frozen=True)
+class FleetModel:
+    """What training hands to scoring."""
+
+    scalers: DataFrame
+    params: pd.DataFrame
+    features: list[str]
+    vocabulary: list[str]
+    clean: CleanParams
+    lookback: int
+    threshold: float = M.threshold
+    is_default: bool = True
+    train_max_error: float | None = None
+
+
+def save_model(spark: SparkSession, model: FleetModel, model_dir: str) -> None:
+    """Write scalers, autoencoder and settings as tables under ``model_dir``."""
+    model.scalers.write.mode("overwrite").parquet(os.path.join(model_dir, "scalers"))
+    linear_ae.params_frame(spark, model.params).write.mode("overwrite").parquet(os.path.join(model_dir, "model"))
+    row = (model.features, model.vocabulary, json.dumps(asdict(model.clean)), model.lookback, model.threshold,
+           model.is_default, model.train_max_error)
+    spark.createDataFrame([row], "features array<string>, vocabulary array<string>, clean string, lookback int, "
+                                 "threshold double, is_default boolean, train_max_error double").write.mode("overwrite").parquet(
+        os.path.join(model_dir, "settings"))
+
+
+def load_model(spark: SparkSession, model_dir: str) -> FleetModel:
+    saved = spark.read.parquet(os.path.join(model_dir, "settings")).first().asDict()
+    return FleetModel(scalers=spark.read.parquet(os.path.join(model_dir, "scalers")),
+                      params=spark.read.parquet(os.path.join(model_dir, "model")).toPandas(),
+                      **{**saved, "clean": CleanParams(**json.loads(saved["clean"]))})
 
 
-def train_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Training entry point: scalers, windows, linear autoencoder, validation threshold, evaluation table.
+def window_scores(clean: DataFrame, model: FleetModel) -> DataFrame:
+    """Error of the window ending at each hour, with the machine's operating state."""
+    scaled = fj.sc.apply_scaler(clean, model.scalers).withColumn("fit", F.lit(False))
+    errors = linear_ae.reconstruction_error(fleet_series(scaled, model.features), model.params)
+    flags = fj.fe.operating_flag(clean).select("asset", "ts", "operating")
+    return errors.select("asset", F.col("end_ts").alias("ts"), F.col("error").alias("score")).join(flags, ["asset", "ts"])
+
+
+def fit_model(spark: SparkSession, data_dir: str, settings: ModelParams = M) -> tuple[FleetModel, DataFrame]:
+    """The model fitted on the training windows, with the threshold that suits the validation machines, and the scored
+    hours of all machines in the split with their truth.
 
-    With ``out_dir`` the scaler table, the model, the threshold and the evaluation table are written there.
+    A training window ends in a normal operating hour with no anomaly ahead. What lies before that hour stays in the
+    window: machines seldom run for a whole look-back without a stop.
     """
     clean = materialize(common.cleaned(spark, data_dir))
-    series = all_series(spark, data_dir, clean)
-    params = fit_autoencoder(spark, data_dir, series)
-    hours = _window_hours(spark, data_dir, series, params, clean)
-    val = hours.filter("partition = 'val'")
-    sweep = ev.threshold_sweep(val, M.terminating_recall)
-    best = ev.best_threshold(sweep, M.max_fpr, M.threshold).collect()[0]
-    threshold = float(best["threshold"])
-    scored = hours.withColumn("pred", F.when((F.col("score") >= threshold) & (F.col("operating") != 0), 1)
-                              .otherwise(0))
-    table = ev.evaluation_table(scored)
+    split = fj.manifest(spark, data_dir)
+    features, vocabulary = common.feature_measures(spark, data_dir), fj.vocabulary(spark, data_dir)
+    scalers = materialize(fj.sc.fit_scalers(clean, split))
+    scaled = fj.sc.apply_scaler(clean, scalers).join(train_assets(spark, data_dir), "asset")
+    ends = wj.training_hours(clean, vocabulary, settings.lookahead).drop("forecast").withColumn("_end", F.lit(True))
+    marked = scaled.join(ends, ["asset", "segment_id", "ts"], "left").withColumn("fit", F.col("_end").isNotNull())
+    params = linear_ae.fit(fleet_series(marked, features), len(features), settings.lookback, settings.n_components,
+                           seed=settings.seed)
+    model = FleetModel(scalers, params, features, vocabulary, DEFAULTS.clean, settings.lookback)
+
+    truth = clean.groupBy("asset", "ts").agg(F.max("anomaly").alias("truth"))
+    hours = window_scores(clean, model).join(truth, ["asset", "ts"]).join(split, "asset")
+    hours = materialize(hours.withColumn("truth", F.when(F.col("operating") == 0, 0).otherwise(F.col("truth"))))
+    sweep = ev.threshold_sweep(hours.filter("partition = 'val'"), settings.terminating_recall)
+    best = ev.best_threshold(sweep, settings.max_fpr, settings.threshold).first()
+    train_max = hours.filter("partition = 'train'").agg(F.max("score")).first()[0]
+    return replace(model, threshold=best["threshold"], is_default=best["is_default"], train_max_error=train_max), hours
+
+
+def train_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        settings: ModelParams = M) -> DataFrame:
+    """Training entry point: scalers, training windows, linear autoencoder, validation threshold, evaluation table.
+
+    With ``out_dir`` everything that scoring needs, the evaluation table and its summary are written there.
+    """
+    model, hours = fit_model(spark, data_dir, settings)
+    pred = F.when((F.col("score") >= model.threshold) & (F.col("operating") != 0), 1).otherwise(0)
+    table = ev.evaluation_table(hours.withColumn("pred", pred))
     if out_dir:
-        fj.sc.fit_scalers(clean, fj.manifest(spark, data_dir)).write.mode(
-            "overwrite").parquet(os.path.join(out_dir, "scalers"))
-        linear_ae.params_frame(spark, params).write.mode("overwrite").parquet(os.path.join(out_dir, "model"))
-        train_max = hours.filter("partition = 'train'").agg(F.max("score")).collect()[0][0]
-        with open(os.path.join(out_dir, "threshold.json"), "w") as fh:
-            json.dump({"threshold": threshold, "is_default": bool(best["is_default"]), "train_max_error": train_max,
-                       "lookback": M.lookback, "clean": DEFAULTS.clean.__dict__}, fh)
-        table.write.mode("overwrite").partitionBy("partition").parquet(os.path.join(out_dir, "evaluation"))
+        save_model(spark, model, out_dir)
+        table.write.mode("overwrite").parquet(os.path.join(out_dir, "evaluation"))
         ev.partition_summary(table).write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
     return table
 
 
-def load_model(spark: SparkSession, model_dir: str) -> tuple[pd.DataFrame, float]:
-    params = spark.read.parquet(os.path.join(model_dir, "model")).toPandas()
-    with open(os.path.join(model_dir, "threshold.json")) as fh:
-        threshold = float(json.load(fh)["threshold"])
-    return params, threshold
+def skipped_machines(assets: DataFrame, clean: DataFrame, scored: DataFrame, lookback: int) -> DataFrame:
+    """Machines without any score, and why."""
+    longest = (clean.groupBy("asset", "segment_id").agg(F.countDistinct("ts").alias("n"))
+               .groupBy("asset").agg(F.max("n").alias("n")))
+    reason = (F.when(F.col("n").isNull(), "no complete hours").when(F.col("n") < lookback, "series too short")
+              .otherwise("no scaler for a measure"))
+    return (assets.select("asset").distinct().join(scored.select("asset").distinct(), "asset", "left_anti")
+            .join(longest, "asset", "left").select("asset", reason.alias("reason")))
 
 
-def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Inference entry point: hourly predictions of every machine from its windows.
+def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """Inference entry point: hourly predictions of every machine from its windows, without looking at labels.
 
-    Uses the saved model and threshold of ``model_dir``, or fits them from the training data when none is given.
-    Machines without a window (series too short) get no score and are reported in ``skipped`` when ``out_dir`` is given, with hourly and daily predictions per machine.
+    Cleans, scales and scores with what ``train_anomaly_model`` saved in ``model_dir``; without one, the model is
+    trained first. With ``out_dir`` hourly and daily predictions are written per machine, and machines that could not be
+    scored are listed in ``skipped``.
     """
-    clean = materialize(common.cleaned(spark, data_dir))
-    series = all_series(spark, data_dir, clean)
-    if model_dir:
-        params, threshold = load_model(spark, model_dir)
-    else:
-        params, threshold = fit_autoencoder(spark, data_dir, series), M.threshold
-    err = linear_ae.reconstruction_error(series, params).select(
-        "asset", F.col("end_ts").alias("ts"), F.col("error").alias("score"))
-    flags = fj.fe.operating_flag(clean).select("asset", "ts", "operating")
-    scored = err.join(flags, ["asset", "ts"])
+    model = load_model(spark, model_dir) if model_dir else fit_model(spark, data_dir)[0]
+    clean = materialize(common.cleaned_unlabelled(spark, data_dir, replace(DEFAULTS, clean=model.clean)))
+    scored = window_scores(clean, model)
     if out_dir:
         scored = materialize(scored)
-    hourly = sc.inference_report(scored, threshold, M.lookahead)
+    hourly = sc.inference_report(scored, model.threshold, M.lookahead)
     if out_dir:
         hourly.write.mode("overwrite").partitionBy("asset").parquet(os.path.join(out_dir, "hourly"))
-        sc.daily_report(scored, threshold).write.mode("overwrite").partitionBy(
+        sc.daily_report(scored, model.threshold).write.mode("overwrite").partitionBy(
             "asset").parquet(os.path.join(out_dir, "daily"))
-        scored_assets = scored.select("asset").distinct()
-        clean.select("asset").distinct().join(scored_assets, "asset", "left_anti").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "skipped"))
+        skipped_machines(read_table(spark, data_dir, "asset_registry"), clean, scored, model.lookback).write.mode(
+            "overwrite").parquet(os.path.join(out_dir, "skipped"))
     return hourly
 
 
+def wide_hours(clean: DataFrame, features: list[str]) -> DataFrame:
+    """One row per hour of each series, one column per feature."""
+    return clean.groupBy("asset", "segment_id", "ts").pivot("measure", features).agg(F.first("value"))
+
+
+def append_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned series with the latest hourly scores and predictions appended."""
+    wide = wide_hours(common.cleaned(spark, data_dir), common.feature_measures(spark, data_dir))
+    latest = sc.latest_scores(read_table(spark, data_dir, "model_scores"))
+    return sc.append_predictions(wide, latest, M.threshold, M.lookahead)
+
+
 def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training data preparation: labelled, cleaned, segmented hourly features with engineered flags and the
-    partition of each machine; written per partition and machine when ``out_dir`` is given."""
+    partition of each machine; written per partition and machine, with the vocabulary, when ``out_dir`` is given."""
     clean = materialize(common.cleaned(spark, data_dir))
-    eng = fj.fe.engineer_features(clean, fj.vocabulary(spark, data_dir), DEFAULTS.features.min_data_points)
-    wide = clean.groupBy("asset", "segment_id", "ts").pivot("measure", common.feature_measures(spark, data_dir)).agg(
-        F.first("value"))
+    vocabulary = fj.vocabulary(spark, data_dir)
+    eng = fj.fe.engineer_features(clean, vocabulary, DEFAULTS.features.min_data_points)
+    wide = wide_hours(clean, common.feature_measures(spark, data_dir))
     out = wide.join(eng, ["asset", "segment_id", "ts"]).join(fj.manifest(spark, data_dir), "asset")
     if out_dir:
         out.write.mode("overwrite").partitionBy("partition", "asset").parquet(os.path.join(out_dir, "processed"))
-        with open(os.path.join(out_dir, "vocabulary.json"), "w") as fh:
-            json.dump(fj.vocabulary(spark, data_dir), fh)
+        spark.createDataFrame([(vocabulary, json.dumps(asdict(DEFAULTS.clean)))],
+                              "vocabulary array<string>, clean string").write.mode("overwrite").parquet(
+            os.path.join(out_dir, "settings"))
     return out
 
 
-def prepare_inference_data(spark: SparkSession, data_dir: str, vocabulary: list[str] | None = None,
+def prepare_inference_data(spark: SparkSession, data_dir: str, training_dir: str | None = None,
                            out_dir: str | None = None) -> DataFrame:
-    """Inference data preparation: ignore and cut-off filters without labels, cleaning and engineered flags with
-    the saved vocabulary (that of the split manifest when none is given)."""
-    clean = materialize(common.cleaned_unlabelled(spark, data_dir))
-    vocab = vocabulary if vocabulary is not None else fj.vocabulary(spark, data_dir)
-    eng = fj.fe.engineer_features(clean, vocab, DEFAULTS.features.min_data_points, label=None)
-    wide = clean.groupBy("asset", "segment_id", "ts").pivot("measure", common.feature_measures(spark, data_dir)).agg(
-        F.first("value"))
-    out = wide.join(eng, ["asset", "segment_id", "ts"])
+    """Inference data preparation: ignore and cut-off filters without labels, cleaning and engineered flags.
+
+    The cleaning settings and the vocabulary are those saved in ``training_dir`` by ``prepare_training_data`` or
+    ``train_anomaly_model``; without one, the defaults and the machines of the split manifest.
+    """
+    settings, vocabulary = DEFAULTS, None
+    if training_dir:
+        saved = spark.read.parquet(os.path.join(training_dir, "settings")).first()
+        settings, vocabulary = replace(DEFAULTS, clean=CleanParams(**json.loads(saved["clean"]))), saved["vocabulary"]
+    clean = materialize(common.cleaned_unlabelled(spark, data_dir, settings))
+    vocabulary = fj.vocabulary(spark, data_dir) if vocabulary is None else vocabulary
+    eng = fj.fe.engineer_features(clean, vocabulary, DEFAULTS.features.min_data_points, label=None)
+    out = wide_hours(clean, common.feature_measures(spark, data_dir)).join(eng, ["asset", "segment_id", "ts"])
     if out_dir:
         out.write.mode("overwrite").partitionBy("asset").parquet(os.path.join(out_dir, "processed"))
     return out
-
-
-def registry_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "asset_registry").select("asset")

@@ -36,6 +36,20 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return wn.sliding_windows(vectors, M.lookback)
 
 
+def training_hours(clean: DataFrame, vocabulary: list[str], lookahead: int) -> DataFrame:
+    """The hours to train on: normal operating hours with no anomaly in the forecast window."""
+    hours = forecast_hours(clean, vocabulary, lookahead, drop_anomalous=True)
+    return hours.filter("operating = 1 AND forecast = 0").drop("operating")
+
+
+def forecast_hours(clean: DataFrame, vocabulary: list[str], lookahead: int, drop_anomalous: bool) -> DataFrame:
+    """Hours with their forecast label, without the ambiguous tail of each segment."""
+    eng = fj.fe.engineer_features(clean, vocabulary, DEFAULTS.features.min_data_points)
+    labelled = wn.drop_ambiguous_tail(eng.select("asset", "segment_id", "ts", "operating", "anomaly"), lookahead)
+    return wn.curve_shift(labelled, lookahead, drop_anomalous=drop_anomalous).select(
+        "asset", "segment_id", "ts", "operating", "forecast")
+
+
 def window_set(spark: SparkSession, data_dir: str, mode: str = "train", lookback: int | None = None,
                lookahead: int | None = None) -> DataFrame:
     """Look-back windows of scaled features for training, evaluation or inference.
@@ -51,18 +65,15 @@ def window_set(spark: SparkSession, data_dir: str, mode: str = "train", lookback
         scaled = fj.scaled_series(spark, data_dir, clean)
         return wn.sliding_windows(wn.hour_vectors(scaled), k)
     clean = materialize(common.cleaned(spark, data_dir))
-    eng = fj.fe.engineer_features(clean, fj.vocabulary(spark, data_dir), DEFAULTS.features.min_data_points)
-    labelled = wn.drop_ambiguous_tail(eng.select("asset", "segment_id", "ts", "operating", "anomaly"), lookahead)
-    shifted = wn.curve_shift(labelled, lookahead, drop_anomalous=(mode == "train"))
+    vocabulary = fj.vocabulary(spark, data_dir)
     scaled = fj.scaled_series(spark, data_dir, clean)
     if mode == "train":
-        hours = shifted.filter(F.col("operating") == 1).select("asset", "segment_id", "ts", "forecast")
-        kept = scaled.join(hours, ["asset", "segment_id", "ts"], "inner")
-        runs = cl.split_training_series(kept)
+        hours = training_hours(clean, vocabulary, lookahead)
+        runs = cl.split_training_series(scaled.join(hours, ["asset", "segment_id", "ts"]))
         keys = ["asset", "segment_id", "run_id"]
         vectors = wn.hour_vectors(runs, keys=keys)
         return wn.sliding_windows(vectors, k, keys=keys)
-    hours = shifted.select("asset", "segment_id", "ts", "forecast")
+    hours = forecast_hours(clean, vocabulary, lookahead, drop_anomalous=False).drop("operating")
     kept = scaled.join(hours, ["asset", "segment_id", "ts"], "inner")
     win = wn.sliding_windows(wn.hour_vectors(kept), k)
     return win.join(hours.withColumnRenamed("ts", "end_ts"), ["asset", "segment_id", "end_ts"], "left")

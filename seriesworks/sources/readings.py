@@ -29,6 +29,14 @@ def combine_files(raw: DataFrame) -> DataFrame:
                     start.alias("file_start"), end.alias("file_end")))
 
 
+def combine_measures(raw: DataFrame, measures: list[str]) -> DataFrame:
+    """The sheets of each export file side by side: one row per reading time, one column per measure. Where a sheet
+    repeats a time, its first row counts."""
+    first = normalised(raw).groupBy("asset", "source_file", "ts", "measure").agg(
+        F.min(F.struct("sheet_row", "value"))["value"].alias("value"))
+    return first.groupBy("asset", "source_file", "ts").pivot("measure", measures).agg(F.first("value"))
+
+
 def known_measures(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Adds ``known_measure``: the measure is listed in the (fixed, small) measure catalogue."""
     names = F.broadcast(catalog.select(F.col("measure").alias("_m")).distinct().withColumn("_known", F.lit(True)))
