@@ -39,6 +39,17 @@ def hour_vectors(scaled: DataFrame, value: str = "scaled", keys: list[str] = SEG
                     F.transform("_p", lambda x: x["v"]).alias("vector")))
 
 
+STATISTICS = ["rolling_median_diff", "rolling_iqr_diff"]
+
+
+def statistical_vectors(df: DataFrame, keys: list[str] = SEGMENT) -> DataFrame:
+    """One row per hour: the machine's scaled values sorted by measure, then each rolling statistic in that order."""
+    d = df.groupBy(*keys, "ts").agg(F.sort_array(F.collect_list(F.struct("measure", "scaled", *STATISTICS))).alias("_p"))
+    names = [F.col("_p.measure"), *[F.transform("_p.measure", lambda m: F.concat(m, F.lit(f"_{s}"))) for s in STATISTICS]]
+    return d.select(*keys, "ts", F.flatten(F.array(*names)).alias("measures"),
+                    F.flatten(F.array(*[F.col(f"_p.{c}") for c in ("scaled", *STATISTICS)])).alias("vector"))
+
+
 def sliding_windows(vectors: DataFrame, lookback: int = 336, keys: list[str] = SEGMENT) -> DataFrame:
     """One window per hour from the ``lookback``-th on: that hour's and the previous ``lookback``-1 vectors."""
     w = Window.partitionBy(*keys).orderBy("ts")

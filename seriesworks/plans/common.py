@@ -19,9 +19,10 @@ def feature_measures(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted(r["measure"] for r in rows)
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rd.ingest_readings(read_table(spark, data_dir, "sensor_readings"),
-                              read_table(spark, data_dir, "measure_catalog"))
+def readings(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
+    """Clean readings of ``raw``, by default the whole table of readings."""
+    raw = raw if raw is not None else read_table(spark, data_dir, "sensor_readings")
+    return rd.ingest_readings(raw, read_table(spark, data_dir, "measure_catalog"))
 
 
 def intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,9 +32,10 @@ def intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
                                   s.asset_timezone, s.annotation_timezone)
 
 
-def labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS,
+             raw: DataFrame | None = None) -> DataFrame:
     cut = parse_day_first(settings.ingest.cut_off_date)
-    return labels.label_readings(readings(spark, data_dir), intervals(spark, data_dir, settings), cut)
+    return labels.label_readings(readings(spark, data_dir, raw), intervals(spark, data_dir, settings), cut)
 
 
 def unlabelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,8 +58,9 @@ def segmented(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return clean.split_long_gaps(d, c.gap_threshold)
 
 
-def cleaned(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return clean.clean_series(labelled(spark, data_dir, settings), feature_measures(spark, data_dir), settings.clean)
+def cleaned(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS,
+            raw: DataFrame | None = None) -> DataFrame:
+    return clean.clean_series(labelled(spark, data_dir, settings, raw), feature_measures(spark, data_dir), settings.clean)
 
 
 def cleaned_unlabelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

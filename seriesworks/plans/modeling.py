@@ -4,6 +4,7 @@ training and inference entry points."""
 from __future__ import annotations
 
 import json
+import math
 import os
 from dataclasses import asdict, dataclass, replace
 
@@ -20,7 +21,7 @@ from seriesworks.operators import windows as wn
 from seriesworks.plans import common
 from seriesworks.plans import features as fj
 from seriesworks.plans import windows as wj
-from seriesworks.session import materialize
+from seriesworks.session import materialize, run_folder
 from seriesworks.sources.tables import read_table
 
 M = DEFAULTS.model
@@ -30,9 +31,10 @@ def hour_features(scaled: DataFrame, features: list[str]) -> DataFrame:
     """One fixed-layout vector per (asset, segment_id, ts) over the feature list; a measure the machine does not
     report takes 0, the centre of its robust scale."""
     pairs = F.map_from_entries(F.collect_list(F.struct("measure", "scaled")))
-    d = scaled.groupBy("asset", "segment_id", "ts").agg(pairs.alias("_m"), F.max("anomaly").alias("anomaly"))
+    label = [F.max("anomaly").alias("anomaly")] if "anomaly" in scaled.columns else []
+    d = scaled.groupBy("asset", "segment_id", "ts").agg(pairs.alias("_m"), *label)
     vec = F.array(*[F.coalesce(F.col("_m")[f], F.lit(0.0)) for f in features])
-    return d.select("asset", "segment_id", "ts", "anomaly", vec.alias("features"))
+    return d.withColumn("features", vec).drop("_m")
 
 
 def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,11 @@ def train_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_series(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Every cleaned series, fitted on at the normal hours of training machines."""
     clean = clean if clean is not None else materialize(common.cleaned(spark, data_dir))
-    scaled = fj.scaled_series(spark, data_dir, clean)
+    return normal_series(spark, data_dir, fj.scaled_series(spark, data_dir, clean))
+
+
+def normal_series(spark: SparkSession, data_dir: str, scaled: DataFrame) -> DataFrame:
+    """Scaled series, fitted on at the normal hours of training machines."""
     train = train_assets(spark, data_dir).withColumn("is_train", F.lit(True))
     fit = F.coalesce(F.col("is_train") & (F.col("anomaly") == 0), F.lit(False))
     return fleet_series(scaled.join(train, "asset", "left").withColumn("fit", fit),
@@ -113,7 +119,7 @@ def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FleetModel:
-    """What training hands to scoring."""
+    """What training hands to scoring. ``params`` are the autoencoder's row or the nodes of the isolation forest."""
 
     scalers: DataFrame
     params: pd.DataFrame
@@ -124,16 +130,23 @@ class FleetModel:
     threshold: float = M.threshold
     is_default: bool = True
     train_max_error: float | None = None
+    kind: str = "autoencoder"
+
+
+def _params_frame(spark: SparkSession, model: FleetModel) -> DataFrame:
+    if model.kind == "forest":
+        return spark.createDataFrame(model.params.to_dict("records"), iforest.NODE_SCHEMA)
+    return linear_ae.params_frame(spark, model.params)
 
 
 def save_model(spark: SparkSession, model: FleetModel, model_dir: str) -> None:
-    """Write scalers, autoencoder and settings as tables under ``model_dir``."""
-    model.scalers.write.mode("overwrite").parquet(os.path.join(model_dir, "scalers"))
-    linear_ae.params_frame(spark, model.params).write.mode("overwrite").parquet(os.path.join(model_dir, "model"))
+    """Write scalers, model and settings as tables under ``model_dir``, which must not hold any yet."""
+    model.scalers.write.parquet(os.path.join(model_dir, "scalers"))
+    _params_frame(spark, model).write.parquet(os.path.join(model_dir, "model"))
     row = (model.features, model.vocabulary, json.dumps(asdict(model.clean)), model.lookback, model.threshold,
-           model.is_default, model.train_max_error)
+           model.is_default, model.train_max_error, model.kind)
     spark.createDataFrame([row], "features array<string>, vocabulary array<string>, clean string, lookback int, "
-                                 "threshold double, is_default boolean, train_max_error double").write.mode("overwrite").parquet(
+                                 "threshold double, is_default boolean, train_max_error double, kind string").write.parquet(
         os.path.join(model_dir, "settings"))
 
 
@@ -144,22 +157,39 @@ def load_model(spark: SparkSession, model_dir: str) -> FleetModel:
                       **{**saved, "clean": CleanParams(**json.loads(saved["clean"]))})
 
 
-def window_scores(clean: DataFrame, model: FleetModel) -> DataFrame:
-    """Error of the window ending at each hour, with the machine's operating state."""
-    scaled = fj.sc.apply_scaler(clean, model.scalers).withColumn("fit", F.lit(False))
-    errors = linear_ae.reconstruction_error(fleet_series(scaled, model.features), model.params)
+def machine_scores(clean: DataFrame, model: FleetModel) -> DataFrame:
+    """The model's score of each hour (the autoencoder's: of the window that ends there). A series that cannot be scored
+    has one row without a time, with the reason in ``failure``."""
+    scaled = fj.sc.apply_scaler(clean, model.scalers)
+    if model.kind == "forest":
+        nodes = _params_frame(clean.sparkSession, model)
+        sampled = int(model.params.loc[model.params["node"] == 0, "size"].max())
+        scored = iforest.score(hour_features(scaled, model.features), nodes, sampled, ["asset", "ts"])
+        return scored.select("asset", "ts", "score", F.lit(None).cast("string").alias("failure"))
+    series = fleet_series(scaled.withColumn("fit", F.lit(False)), model.features)
+    errors = linear_ae.reconstruction_error(series, model.params, keep_failures=True)
+    return errors.select("asset", F.col("end_ts").alias("ts"), F.col("error").alias("score"), "failure")
+
+
+def with_operation(scores: DataFrame, clean: DataFrame) -> DataFrame:
+    """Scored hours with the machine's operating state."""
     flags = fj.fe.operating_flag(clean).select("asset", "ts", "operating")
-    return errors.select("asset", F.col("end_ts").alias("ts"), F.col("error").alias("score")).join(flags, ["asset", "ts"])
+    return scores.filter("failure IS NULL").drop("failure").join(flags, ["asset", "ts"])
 
 
-def fit_model(spark: SparkSession, data_dir: str, settings: ModelParams = M) -> tuple[FleetModel, DataFrame]:
+def window_scores(clean: DataFrame, model: FleetModel) -> DataFrame:
+    return with_operation(machine_scores(clean, model), clean)
+
+
+def fit_model(spark: SparkSession, data_dir: str, settings: ModelParams = M,
+              clean: DataFrame | None = None) -> tuple[FleetModel, DataFrame]:
     """The model fitted on the training windows, with the threshold that suits the validation machines, and the scored
     hours of all machines in the split with their truth.
 
     A training window ends in a normal operating hour with no anomaly ahead. What lies before that hour stays in the
-    window: machines seldom run for a whole look-back without a stop.
+    window: machines seldom run for a whole look-back without a stop. A caller passing ``clean`` has materialized it.
     """
-    clean = materialize(common.cleaned(spark, data_dir))
+    clean = clean if clean is not None else materialize(common.cleaned(spark, data_dir))
     split = fj.manifest(spark, data_dir)
     features, vocabulary = common.feature_measures(spark, data_dir), fj.vocabulary(spark, data_dir)
     scalers = materialize(fj.sc.fit_scalers(clean, split))
@@ -190,19 +220,73 @@ def train_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None
     table = ev.evaluation_table(hours.withColumn("pred", pred))
     if out_dir:
         save_model(spark, model, out_dir)
-        table.write.mode("overwrite").parquet(os.path.join(out_dir, "evaluation"))
-        ev.partition_summary(table).write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
+        table.write.parquet(os.path.join(out_dir, "evaluation"))
+        ev.partition_summary(table).write.parquet(os.path.join(out_dir, "summary"))
     return table
 
 
-def skipped_machines(assets: DataFrame, clean: DataFrame, scored: DataFrame, lookback: int) -> DataFrame:
-    """Machines without any score, and why."""
-    longest = (clean.groupBy("asset", "segment_id").agg(F.countDistinct("ts").alias("n"))
-               .groupBy("asset").agg(F.max("n").alias("n")))
-    reason = (F.when(F.col("n").isNull(), "no complete hours").when(F.col("n") < lookback, "series too short")
-              .otherwise("no scaler for a measure"))
-    return (assets.select("asset").distinct().join(scored.select("asset").distinct(), "asset", "left_anti")
-            .join(longest, "asset", "left").select("asset", reason.alias("reason")))
+def fleet_status(assets: DataFrame, clean: DataFrame, scores: DataFrame, lookback: int) -> DataFrame:
+    """For each machine its hours, windows and scored windows, and whether it was scored or why not.
+
+    ``scores`` are those of :func:`machine_scores`. A machine counts as failed if any of its series does.
+    """
+    hours = clean.groupBy("asset", "segment_id").agg(F.countDistinct("ts").alias("n"))
+    hours = hours.groupBy("asset").agg(F.sum("n").alias("n_hours"),
+                                       F.sum(F.greatest(F.col("n") - lookback + 1, F.lit(0))).alias("n_windows"))
+    scored = scores.groupBy("asset").agg(F.count("score").alias("n_scored"), F.max("failure").alias("failure"))
+    d = assets.select("asset").distinct().join(hours, "asset", "left").join(scored, "asset", "left")
+    d = d.fillna(0, ["n_hours", "n_windows", "n_scored"])
+    status = (F.when(F.col("n_hours") == 0, "empty").when(F.col("n_windows") == 0, "too_short")
+              .when(F.col("failure").isNotNull(), "failed").when(F.col("n_scored") == 0, "unscaled").otherwise("scored"))
+    d = d.withColumn("status", status)
+    message = (F.when(F.col("status") == "empty", "no complete hours")
+               .when(F.col("status") == "too_short", f"no series of {lookback} hours")
+               .when(F.col("status") == "unscaled", "every window has a measure without scaling parameters")
+               .when(F.col("status") == "failed", F.col("failure")))
+    return d.select("asset", "status", "n_hours", "n_windows",
+                    F.when(F.col("status") == "failed", 0).otherwise(F.col("n_scored")).cast("long").alias("n_scored"),
+                    message.alias("message"))
+
+
+def scoring_status(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every machine with the saved model (trained first without ``model_dir``) and say how it went for each."""
+    clean = materialize(common.cleaned(spark, data_dir))
+    if not model_dir:
+        model_dir = run_folder(spark)
+        save_model(spark, fit_model(spark, data_dir, clean=clean)[0], model_dir)
+    model = load_model(spark, model_dir)
+    return fleet_status(read_table(spark, data_dir, "sensor_readings"), clean, machine_scores(clean, model), model.lookback)
+
+
+def scaler_round_trip(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train, save and reload a model, and compare what the two scale and score.
+
+    One row per machine and measure with the reloaded scaling parameters and the number of values that came out
+    different. A different threshold, or a window with another error, is an error.
+    """
+    clean = materialize(common.cleaned(spark, data_dir))
+    fitted, hours = fit_model(spark, data_dir, clean=clean)
+    model_dir = model_dir or run_folder(spark)
+    save_model(spark, fitted, model_dir)
+    loaded = load_model(spark, model_dir)
+    again = window_scores(clean, loaded).select("asset", "ts", F.col("score").alias("again"))
+    same = F.abs(F.col("score") - F.col("again")) <= 1e-9 * F.greatest(F.abs("score"), F.lit(1.0))
+    changed = hours.join(again, ["asset", "ts"], "left").filter(~F.coalesce(same, F.lit(False))).count()
+    if changed or loaded.threshold != fitted.threshold:
+        raise RuntimeError(f"the model saved in {model_dir} scores {changed} windows differently")
+
+    first = fj.sc.apply_scaler(clean, fitted.scalers).withColumnRenamed("scaled", "first").drop("scope")
+    both = fj.sc.apply_scaler(first, loaded.scalers)
+    rows = both.groupBy("asset", "measure", "scope").agg(
+        F.count("*").alias("n_rows"), F.min("scaled").alias("min_scaled"), F.max("scaled").alias("max_scaled"),
+        F.count_if(~F.col("first").eqNullSafe(F.col("scaled"))).alias("n_changed"))
+    own = F.when(F.col("scope") == "asset", F.col("asset"))
+    params = loaded.scalers.select(F.col("scope").alias("of_scope"), F.col("asset").alias("of_asset"),
+                                   F.col("measure").alias("of_measure"), "center", "scale")
+    applies = (F.col("scope") == F.col("of_scope")) & (F.col("measure") == F.col("of_measure")) & own.eqNullSafe(
+        F.col("of_asset"))
+    return rows.join(params, applies, "left").select("asset", "measure", "scope", "center", "scale", "n_rows",
+                                                     "min_scaled", "max_scaled", "n_changed")
 
 
 def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -215,19 +299,64 @@ def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None
     """
     model = load_model(spark, model_dir) if model_dir else fit_model(spark, data_dir)[0]
     clean = materialize(common.cleaned_unlabelled(spark, data_dir, replace(DEFAULTS, clean=model.clean)))
-    scored = window_scores(clean, model)
+    scores = machine_scores(clean, model)
     if out_dir:
-        scored = materialize(scored)
+        scores = materialize(scores)
+    scored = with_operation(scores, clean)
     hourly = sc.inference_report(scored, model.threshold, M.lookahead)
     if out_dir:
-        hourly.write.mode("overwrite").partitionBy("asset").parquet(os.path.join(out_dir, "hourly"))
-        sc.daily_report(scored, model.threshold).write.mode("overwrite").partitionBy(
+        hourly.write.partitionBy("asset").parquet(os.path.join(out_dir, "hourly"))
+        sc.daily_report(scored, model.threshold).write.partitionBy(
             "asset").parquet(os.path.join(out_dir, "daily"))
-        skipped_machines(read_table(spark, data_dir, "asset_registry"), clean, scored, model.lookback).write.mode(
-            "overwrite").parquet(os.path.join(out_dir, "skipped"))
+        status = fleet_status(read_table(spark, data_dir, "asset_registry"), clean, scores, model.lookback)
+        status.filter("status != 'scored'").write.parquet(os.path.join(out_dir, "skipped"))
     return hourly
 
 
+def compared_models(spark: SparkSession, data_dir: str, clean: DataFrame, hours: DataFrame) -> dict[str, FleetModel]:
+    """Both kinds of model, fitted on the normal hours of the training machines. ``hours`` carry truth and partition."""
+    features, vocabulary = common.feature_measures(spark, data_dir), fj.vocabulary(spark, data_dir)
+    scalers = materialize(fj.sc.fit_scalers(clean, fj.manifest(spark, data_dir)))
+    scaled = fj.sc.apply_scaler(clean, scalers)
+
+    normal = hour_features(scaled, features).filter("anomaly = 0").join(train_assets(spark, data_dir), "asset")
+    nodes = iforest.fit(materialize(normal), M.n_estimators, M.max_samples, M.max_features, M.seed).toPandas()
+    # A score of exactly one half is still normal; predictions start at the threshold.
+    forest = FleetModel(scalers, nodes, features, vocabulary, DEFAULTS.clean, 1, math.nextafter(0.5, 1), kind="forest")
+
+    params = fit_autoencoder(spark, data_dir, normal_series(spark, data_dir, scaled))
+    autoencoder = FleetModel(scalers, params, features, vocabulary, DEFAULTS.clean, M.lookback)
+    train = materialize(machine_scores(clean, autoencoder).join(hours.filter("partition = 'train'"), ["asset", "ts"]))
+    best = ev.best_threshold(ev.threshold_sweep(train, M.terminating_recall), M.max_fpr, M.threshold).first()
+    return {"forest": forest, "autoencoder": replace(autoencoder, threshold=best["threshold"], is_default=best["is_default"])}
+
+
+def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the isolation forest and the autoencoder and evaluate both on every machine of the split.
+
+    With ``out_dir`` each model is saved in the folder of its name, where ``score_fleet`` can load it, with its evaluation
+    and summary.
+    """
+    clean = materialize(common.cleaned(spark, data_dir))
+    engineered = fj.fe.engineer_features(clean, fj.vocabulary(spark, data_dir), DEFAULTS.features.min_data_points)
+    hours = materialize(engineered.select("asset", "ts", "operating", F.col("anomaly").alias("truth"))
+                        .join(fj.manifest(spark, data_dir), "asset"))
+    tables = []
+    for name, model in compared_models(spark, data_dir, clean, hours).items():
+        pred = F.when((F.col("score") >= model.threshold) & (F.col("operating") != 0), 1).otherwise(0)
+        scored = materialize(machine_scores(clean, model).join(hours, ["asset", "ts"]).withColumn("pred", pred))
+        table = materialize(ev.evaluation_table(scored))
+        if out_dir:
+            folder = os.path.join(out_dir, name)
+            save_model(spark, model, folder)
+            table.write.parquet(os.path.join(folder, "evaluation"))
+            ev.partition_summary(table).write.parquet(os.path.join(folder, "summary"))
+        sizes = scored.groupBy("partition", "asset").agg(F.count("*").alias("n_hours"), F.sum("truth").alias("n_positive"))
+        tables.append(sizes.join(table, ["partition", "asset"]).select(
+            F.lit(name).alias("model"), "partition", "asset", "n_hours", "n_positive", *ev.METRICS))
+    return tables[0].unionByName(tables[1])
+
+
 def wide_hours(clean: DataFrame, features: list[str]) -> DataFrame:
     """One row per hour of each series, one column per feature."""
     return clean.groupBy("asset", "segment_id", "ts").pivot("measure", features).agg(F.first("value"))
@@ -249,9 +378,9 @@ def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | Non
     wide = wide_hours(clean, common.feature_measures(spark, data_dir))
     out = wide.join(eng, ["asset", "segment_id", "ts"]).join(fj.manifest(spark, data_dir), "asset")
     if out_dir:
-        out.write.mode("overwrite").partitionBy("partition", "asset").parquet(os.path.join(out_dir, "processed"))
+        out.write.partitionBy("partition", "asset").parquet(os.path.join(out_dir, "processed"))
         spark.createDataFrame([(vocabulary, json.dumps(asdict(DEFAULTS.clean)))],
-                              "vocabulary array<string>, clean string").write.mode("overwrite").parquet(
+                              "vocabulary array<string>, clean string").write.parquet(
             os.path.join(out_dir, "settings"))
     return out
 
@@ -272,5 +401,5 @@ def prepare_inference_data(spark: SparkSession, data_dir: str, training_dir: str
     eng = fj.fe.engineer_features(clean, vocabulary, DEFAULTS.features.min_data_points, label=None)
     out = wide_hours(clean, common.feature_measures(spark, data_dir)).join(eng, ["asset", "segment_id", "ts"])
     if out_dir:
-        out.write.mode("overwrite").partitionBy("asset").parquet(os.path.join(out_dir, "processed"))
+        out.write.partitionBy("asset").parquet(os.path.join(out_dir, "processed"))
     return out

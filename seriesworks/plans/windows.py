@@ -36,6 +36,21 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return wn.sliding_windows(vectors, M.lookback)
 
 
+def statistical_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Look-back windows with the rolling statistics beside the scaled values.
+
+    The statistics take the first hours of a series, so a series needs that many more. With ``out_dir`` the series that
+    are too short are listed there in ``too_short``.
+    """
+    scaled = fj.scaled_series(spark, data_dir)
+    lengths = wn.min_length_filter(scaled.select(*wn.SEGMENT, "ts").distinct(), M.lookback, fj.W)
+    if out_dir:
+        lengths.filter("NOT kept").write.parquet(f"{out_dir}/too_short")
+    long_enough = scaled.join(lengths.filter("kept"), wn.SEGMENT, "left_semi")
+    vectors = wn.statistical_vectors(fj.fe.statistical_features(long_enough, fj.W))
+    return wn.sliding_windows(vectors, M.lookback).withColumnRenamed("measures", "features")
+
+
 def training_hours(clean: DataFrame, vocabulary: list[str], lookahead: int) -> DataFrame:
     """The hours to train on: normal operating hours with no anomaly in the forecast window."""
     hours = forecast_hours(clean, vocabulary, lookahead, drop_anomalous=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -36,6 +37,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that all executors see (``spark.checkpoint.dir``), if the session names one."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/") if folder else None
+
+
+def run_folder(spark: SparkSession) -> str:
+    """A path that no other run uses, for tables that one run writes and reads back."""
+    folder = shared_folder(spark)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="run-")
+    return f"{folder}/runs/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later uses, cutting its lineage where the session allows it.
 
@@ -45,10 +62,9 @@ def materialize(df: DataFrame) -> DataFrame:
     and Spark recomputes lost blocks from the lineage.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    folder = shared_folder(spark)
     if folder:
-        path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        path = f"{folder}/tables/{uuid.uuid4().hex}"
         df.write.parquet(path)
         return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
