@@ -313,8 +313,12 @@ def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return hourly
 
 
-def compared_models(spark: SparkSession, data_dir: str, clean: DataFrame, hours: DataFrame) -> dict[str, FleetModel]:
-    """Both kinds of model, fitted on the normal hours of the training machines. ``hours`` carry truth and partition."""
+def compared_models(spark: SparkSession, data_dir: str, clean: DataFrame,
+                    hours: DataFrame) -> dict[str, tuple[FleetModel, DataFrame]]:
+    """Both kinds of model, fitted on the normal hours of the training machines, and ``hours`` with the scores of each.
+
+    ``hours`` carry truth, operating state and partition.
+    """
     features, vocabulary = common.feature_measures(spark, data_dir), fj.vocabulary(spark, data_dir)
     scalers = materialize(fj.sc.fit_scalers(clean, fj.manifest(spark, data_dir)))
     scaled = fj.sc.apply_scaler(clean, scalers)
@@ -326,9 +330,12 @@ def compared_models(spark: SparkSession, data_dir: str, clean: DataFrame, hours:
 
     params = fit_autoencoder(spark, data_dir, normal_series(spark, data_dir, scaled))
     autoencoder = FleetModel(scalers, params, features, vocabulary, DEFAULTS.clean, M.lookback)
-    train = materialize(machine_scores(clean, autoencoder).join(hours.filter("partition = 'train'"), ["asset", "ts"]))
-    best = ev.best_threshold(ev.threshold_sweep(train, M.terminating_recall), M.max_fpr, M.threshold).first()
-    return {"forest": forest, "autoencoder": replace(autoencoder, threshold=best["threshold"], is_default=best["is_default"])}
+    errors = materialize(machine_scores(clean, autoencoder).join(hours, ["asset", "ts"]))
+    sweep = ev.threshold_sweep(errors.filter("partition = 'train'"), M.terminating_recall)
+    best = ev.best_threshold(sweep, M.max_fpr, M.threshold).first()
+    autoencoder = replace(autoencoder, threshold=best["threshold"], is_default=best["is_default"])
+    return {"forest": (forest, machine_scores(clean, forest).join(hours, ["asset", "ts"])),
+            "autoencoder": (autoencoder, errors)}
 
 
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -342,9 +349,9 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     hours = materialize(engineered.select("asset", "ts", "operating", F.col("anomaly").alias("truth"))
                         .join(fj.manifest(spark, data_dir), "asset"))
     tables = []
-    for name, model in compared_models(spark, data_dir, clean, hours).items():
+    for name, (model, scores) in compared_models(spark, data_dir, clean, hours).items():
         pred = F.when((F.col("score") >= model.threshold) & (F.col("operating") != 0), 1).otherwise(0)
-        scored = materialize(machine_scores(clean, model).join(hours, ["asset", "ts"]).withColumn("pred", pred))
+        scored = materialize(scores.withColumn("pred", pred))
         table = materialize(ev.evaluation_table(scored))
         if out_dir:
             folder = os.path.join(out_dir, name)
