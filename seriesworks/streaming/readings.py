@@ -7,8 +7,8 @@ file source picks them up and every micro-batch adds its own partition to two ta
 * ``quarantine`` - rows without a reading time, kept for inspection.
 
 A batch writes nothing but its own partition (``batch_id``), however late its rows are, and never touches rows of other
-batches. A batch that is interrupted and replayed writes the same partition again, so a restart from the checkpoint loses
-nothing and counts nothing twice.
+batches. A batch that is interrupted and replayed adds its rows once more; readers count them once, so a restart from the
+checkpoint loses nothing and counts nothing twice.
 
 ``read_clean_readings`` merges the batches into the rows that the batch ingest gives. ``compact`` saves the merged file
 rows of all batches so far as a new snapshot, to be run now and then so that readers merge only what came after it. A
@@ -17,6 +17,8 @@ snapshot counts once its number is in ``snapshots_done``, written last. Nothing
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,26 +56,30 @@ def clean_from_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Write one micro-batch of raw export rows as its own partition of both tables."""
+    """Add one micro-batch of raw export rows as its own partition of both tables."""
     rows = file_level(normalised(batch).select(*FILE_KEY, "sheet_row", "value"))
+    attempt = f"try-{uuid.uuid4().hex}"
     for name, part in (("quarantine", quarantined(batch)), ("file_readings", rows)):
-        part.write.mode("overwrite").parquet(_path(table_dir, f"{name}/batch_id={int(batch_id)}"))
+        part.write.parquet(_path(table_dir, f"{name}/batch_id={int(batch_id)}/attempt={attempt}"))
 
 
-def _last_snapshot(spark: SparkSession, table_dir: str) -> int | None:
-    """The last batch in the newest complete snapshot."""
+def _last_snapshot(spark: SparkSession, table_dir: str) -> tuple[int | None, str | None]:
+    """The last batch in the newest complete snapshot, and the snapshot's name."""
     done = _path(table_dir, "snapshots_done")
-    return spark.read.parquet(done).agg(F.max("upto")).first()[0] if _exists(spark, done) else None
+    if not _exists(spark, done):
+        return None, None
+    newest = spark.read.parquet(done).agg(F.max(F.struct("upto", "name")).alias("s")).first()["s"]
+    return newest["upto"], newest["name"]
 
 
 def _file_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """File-level rows of all batches: the newest snapshot and the batches after it."""
     files = spark.read.parquet(_path(table_dir, "file_readings"))
-    upto = _last_snapshot(spark, table_dir)
+    upto, name = _last_snapshot(spark, table_dir)
     columns = [*FILE_KEY, "sheet_row", "value"]
     if upto is None:
         return file_level(files.select(*columns))
-    saved = spark.read.parquet(_path(table_dir, f"snapshots/upto={upto}"))
+    saved = spark.read.parquet(_path(table_dir, f"snapshots/{name}"))
     return file_level(saved.select(*columns).unionByName(files.filter(F.col("batch_id") > upto).select(*columns)))
 
 
@@ -83,10 +89,11 @@ def compact(spark: SparkSession, table_dir: str) -> int:
     To be run while the stream stands still, for example between scheduled runs.
     """
     newest = spark.read.parquet(_path(table_dir, "file_readings")).agg(F.max("batch_id")).first()[0]
-    if newest != _last_snapshot(spark, table_dir):
-        _file_rows(spark, table_dir).write.mode("overwrite").parquet(_path(table_dir, f"snapshots/upto={newest}"))
-        spark.range(1).select(F.lit(newest).cast("long").alias("upto")).coalesce(1).write.mode("append").parquet(
-            _path(table_dir, "snapshots_done"))
+    if newest != _last_snapshot(spark, table_dir)[0]:
+        name = f"{newest}-{uuid.uuid4().hex}"
+        _file_rows(spark, table_dir).write.parquet(_path(table_dir, f"snapshots/{name}"))
+        spark.range(1).select(F.lit(newest).cast("long").alias("upto"), F.lit(name).alias("name")).coalesce(
+            1).write.mode("append").parquet(_path(table_dir, "snapshots_done"))
     return newest
 
 
@@ -117,4 +124,8 @@ def read_clean_readings(spark: SparkSession, table_dir: str, catalog: DataFrame)
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows set aside because they have no reading time, with the batch that carried them."""
-    return spark.read.parquet(_path(table_dir, "quarantine"))
+    rows = spark.read.parquet(_path(table_dir, "quarantine"))
+    # Of a replayed batch the fullest attempt counts; an interrupted one holds a part of the same rows.
+    fullest = (rows.groupBy("batch_id", "attempt").agg(F.count("*").alias("n"))
+               .groupBy("batch_id").agg(F.max(F.struct("n", "attempt"))["attempt"].alias("attempt")))
+    return rows.join(fullest, ["batch_id", "attempt"], "left_semi").drop("attempt")
