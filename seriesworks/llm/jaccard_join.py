@@ -8,7 +8,8 @@ coarse to fine:
    first shingles of a set under a few orders name its cell, and members of one cell, directly or through others, form
    a region. A pair at the threshold shares none of its cells with a chance of one in a billion.
 3. A region too large for one task is divided among pivots. A member goes to its nearest pivot and to every other one
-   less than twice the threshold further away, so each close pair meets in some part; parts are divided again.
+   less than twice the threshold further away, so each close pair meets in some part; parts are divided again. Where
+   the parts overlap too much to save work, as among near copies, the region is joined in pairs of blocks.
 4. Inside a region members are sorted by distance to a pivot, and each is compared exactly with those whose distance
    differs by no more than the threshold.
 """
@@ -23,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesworks.llm.common import whole_text
@@ -162,38 +163,50 @@ def join_region(members: pd.DataFrame, closeness: Closeness) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "root": roots})
 
 
+def _load(most: int, most_shingles: int) -> Column:
+    """How many tasks' worth of members, or of shingles if that is more, a group of rows holds."""
+    return F.greatest(F.count("*") / most, F.sum("size") / most_shingles)
+
+
 def _oversized(members: DataFrame, most: int, most_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """``members`` in regions that one task can join, and the others with their region's ``count``."""
-    sizes = members.groupBy("region").agg(F.count("*").alias("count"), F.sum("size").alias("total"))
-    big = materialize(sizes.filter((F.col("count") > most) | (F.col("total") > most_shingles)).select("region", "count"))
+    """``members`` in regions that one task can join, and the others with their region's ``load``."""
+    big = materialize(members.groupBy("region").agg(_load(most, most_shingles).alias("load")).filter("load > 1"))
     return members.join(big, "region", "left_anti"), members.join(big, "region")
 
 
 def _divide(members: DataFrame, closeness: Closeness, level: int, pivots: int) -> DataFrame:
-    """Assign the members of each region to the Voronoi parts of ``pivots`` of them, border members to several."""
-    draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("id", F.lit(level)), "id"))
-    chosen = (members.withColumn("draw", draw).filter(F.col("draw") <= pivots)
-              .groupBy("region").agg(F.collect_list(F.struct("id", "shingles")).alias("pivots")))
+    """The Voronoi ``part`` of each member among ``pivots`` members of its region; border members have several.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, part in batch.groupby("region"):
-                sets = [np.frombuffer(s, np.uint64) for s in part["shingles"]]
-                heads = sorted((p["id"], p["shingles"]) for p in part["pivots"].iloc[0])
-                distance = 1 - np.stack([similarity_to(np.frombuffer(s, np.uint64), sets) for _, s in heads], axis=1)
-                near = distance <= distance.min(axis=1, keepdims=True) + 2 * closeness.distance + 1e-9
-                yield part[["id", "region", "size", "shingles", "count"]].assign(
-                    parts=[[heads[j][0] for j in np.flatnonzero(row)] for row in near])
-
-    parted = members.join(chosen, "region").mapInPandas(
-        run, "id long, region long, size long, shingles binary, count long, parts array<long>")
-    return parted.select("id", F.explode("parts").alias("part"), "region", "size", "shingles", "count").select(
-        "id", F.xxhash64("region", "part", F.lit(level)).alias("region"), "size", "shingles", F.col("count").alias("before"))
-
-
-def _pair_blocks(members: DataFrame, most: int) -> DataFrame:
-    """Regions in which all members are equally far from any pivot: cut into blocks, each pair of blocks a new region."""
-    blocks = F.ceil(F.col("count") * 2 / most)
+    Members are dealt into chunks that one task can hold, and each chunk gets its own copy of the pivots.
+    """
+    draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("id", F.lit(level)), "id"))
+    chunks = F.ceil("load")
+    chosen = members.withColumn("draw", draw).filter(F.col("draw") <= pivots).select(
+        F.col("id").alias("head"), F.col("region").alias("around"), F.col("shingles").alias("pivot"),
+        F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("copy"))
+    dealt = members.withColumn("chunk", F.pmod(F.xxhash64("id"), chunks))
+
+    def run(part: pd.DataFrame, heads: pd.DataFrame) -> pd.DataFrame:
+        rows = part[["id", "region", "size", "load"]]
+        if part.empty:
+            return rows.assign(part=rows["id"])
+        sets = [np.frombuffer(s, np.uint64) for s in part["shingles"]]
+        heads = heads.sort_values("head")
+        distance = 1 - np.stack([similarity_to(np.frombuffer(s, np.uint64), sets) for s in heads["pivot"]], axis=1)
+        member, head = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + 2 * closeness.distance + 1e-9)
+        return rows.iloc[member].assign(part=heads["head"].to_numpy()[head])
+
+    parted = dealt.groupBy("region", "chunk").cogroup(chosen.groupBy("around", "copy")).applyInPandas(
+        run, "id long, region long, size long, load double, part long")
+    return parted.withColumn("part", F.xxhash64("region", "part", F.lit(level)))
+
+
+def _pair_blocks(members: DataFrame) -> DataFrame:
+    """Regions that pivots do not part: cut into blocks of half a task's load, each pair of blocks a new region.
+
+    A member larger than that is still one member of its block, so every two members meet whatever their size.
+    """
+    blocks = F.ceil(F.col("load") * 2)
     own = F.pmod(F.xxhash64("id"), blocks)
     paired = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     return paired.select("id", F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"),
@@ -234,10 +247,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     level = 0
     while not big.isEmpty():
         parts = materialize(_divide(big, closeness, level, pivots))
-        sizes = parts.groupBy("region").agg(F.count("*").alias("count"), F.max("before").alias("before"))
-        stuck = materialize(sizes.filter((F.col("count") > most) & (F.col("count") > 0.7 * F.col("before"))))
-        links.append(_pair_blocks(parts.join(stuck.select("region", "count"), "region"), most))
-        ready, big = _oversized(parts.drop("before").join(stuck, "region", "left_anti"), most, most_shingles)
+        loads = parts.groupBy("region", "part").agg(_load(most, most_shingles).alias("share"), F.max("load").alias("load"))
+        # Work grows with the square of the load. Parts that do not halve it overlap too much to be worth their copies.
+        stuck = materialize(loads.groupBy("region").agg(F.sum(F.col("share") ** 2).alias("after"), F.max("load").alias("load"))
+                            .filter("after > load * load / 2").select("region"))
+        links.append(_pair_blocks(big.join(stuck, "region", "left_semi")))
+        parted = parts.join(stuck, "region", "left_anti").select("id", "region", "part")
+        parted = materialize(big.join(parted, ["id", "region"]).select("id", F.col("part").alias("region"), "size", "shingles"))
+        ready, big = _oversized(parted, most, most_shingles)
         links.append(ready)
         level += 1
     found = links[0].select("id", "region", "size", "shingles")

@@ -92,8 +92,8 @@ def groups_by_hand(texts, width, percent):
     return [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
-@pytest.mark.parametrize("most", [4000, 6])
-def test_similar_groups_equal_all_pairs(spark, most):
+@pytest.mark.parametrize("most, most_shingles", [(4000, 8_000_000), (6, 8_000_000), (4000, 400), (4000, 50)])
+def test_similar_groups_equal_all_pairs(spark, most, most_shingles):
     draw = random.Random(2)
     base = [[f"w{draw.randrange(400)}" for _ in range(60)] for _ in range(4)]
     texts = [None, "", "two words", "TWO words", "two", "x " * 3000]
@@ -103,7 +103,8 @@ def test_similar_groups_equal_all_pairs(spark, most):
             for _ in range(draw.randrange(4)):
                 copy[draw.randrange(60)] = f"new{draw.randrange(9)}"
             texts.append("  ".join(copy).upper() if draw.random() < 0.3 else " ".join(copy))
-    found = jaccard_join.similar_groups(table(spark, texts), percent=80, most=most, pivots=3).collect()
+    found = jaccard_join.similar_groups(table(spark, texts), percent=80, most=most,
+                                        most_shingles=most_shingles, pivots=3).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == groups_by_hand(texts, 3, 80)
 
 
