@@ -18,13 +18,15 @@ UNKNOWN = "und"
 LEVEL = 6
 BLOCK = 4096
 SHORT, SLICES = 400, 16
+LEAST = 65_536  # bytes a dictionary has at least
 
 
 def train_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text",
                        samples: int = 200, sample_chars: int = 2_000) -> dict[str, bytes]:
     """One dictionary per language: excerpts of up to ``samples`` labelled texts, each ``sample_chars`` long, in lower case.
 
-    Texts are chosen by a hash of their content. Rows without a language, or without a letter, teach nothing.
+    Texts are chosen by a hash of their content. Rows without a language, or without a letter, teach nothing. A language
+    with little text has it repeated, so that it takes nothing from what the others learn.
     """
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
     texts = texts.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -35,9 +37,10 @@ def train_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: st
     found: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "rank").collect():
         found.setdefault(row.lang, []).append(row.text.lower())
-    size = min((len("\n".join(texts).encode()) for texts in found.values()), default=0)
+    joined = {lang: "\n".join(texts).encode() + b"\n" for lang, texts in found.items()}
     # Dictionaries of equal size, so that no language wins by having seen more.
-    return {lang: "\n".join(texts).encode()[:size] for lang, texts in found.items()}
+    size = max(LEAST, min(map(len, joined.values()), default=0))
+    return {lang: (text * -(-size // len(text)))[:size] for lang, text in joined.items()}
 
 
 def _compressor(sample: bytes) -> zstandard.ZstdCompressor:

@@ -141,6 +141,17 @@ def test_language_of_unseen_texts(spark):
     assert language.identify(table(spark, ["word"]), {}).first().lang_pred == "und"
 
 
+def test_a_language_with_one_short_text_spoils_no_other(spark):
+    draw = random.Random(5)
+    # Invented texts, and one row whose language is mistyped.
+    rows = [(lang, " ".join(draw.choices(words, k=60))) for _ in range(40) for lang, words in (("en", ENGLISH), ("de", GERMAN))]
+    known = spark.createDataFrame([*rows, ("ne", "the cat and the dog")], "lang string, text string")
+    fresh = [(lang, " ".join(draw.choices(words, k=k))) for k in (9, 200) for _ in range(20)
+             for lang, words in (("en", ENGLISH), ("de", GERMAN))]
+    judged = language.identify(spark.createDataFrame(fresh, "lang string, text string"), language.train_dictionaries(known)).collect()
+    assert all(r.lang_pred == r.lang and not r.rejected for r in judged)
+
+
 def test_the_network_learns_and_covers_long_texts(spark):
     draw = random.Random(3)
     # Invented texts; the bad ones hold marks between their words.
