@@ -34,8 +34,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
 
     Turns are ordered by number, then speaker and text; a null number comes first. Exact repeats of a turn count once.
     A null speaker is ``unknown``, a null text is empty. A dialogue of the narrator alone gives no row. Dialogues are
-    cut into parts by ``turn div turns_per_part``, so one of any length is spread over many rows; a participant gets
-    the parts in which they speak. Parts joined in order are the whole dialogue.
+    cut into parts by ``turn div turns_per_part``, so one of any length is spread over many rows; every
+    participant gets every part, with an empty mask where they are silent. Parts joined in order are the whole dialogue.
     """
     said = turns.select(
         F.col(conv_col).alias("conv_id"),
@@ -43,9 +43,13 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
         F.col(turn_col).alias("turn"),
         F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown")).alias("speaker"),
         whole_text(text_col).alias("text"))
-    parts = said.groupBy("conv_id", "part").agg(
-        F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
-    speakers = F.array_remove(F.array_distinct(F.col("turns.speaker")), narrator)
+    # Who takes part in a dialogue of several parts is told to each part by a row of its own, so no text is moved for it.
+    told = (said.groupBy("conv_id").agg(F.collect_set("part").alias("parts"), F.collect_set("speaker").alias("everyone"))
+            .filter(F.size("parts") > 1).select("conv_id", F.explode("parts").alias("part"), "everyone"))
+    parts = (said.select("conv_id", "part", F.struct("turn", "speaker", "text").alias("said"))
+             .unionByName(told, allowMissingColumns=True).groupBy("conv_id", "part")
+             .agg(F.array_sort(F.collect_set("said")).alias("turns"), F.first("everyone", ignorenulls=True).alias("everyone")))
+    speakers = F.array_remove(F.coalesce("everyone", F.array_distinct(F.col("turns.speaker"))), narrator)
     views = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("assistant"))
 
     def head(turn: Column) -> Column:

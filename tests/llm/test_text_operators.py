@@ -147,11 +147,14 @@ def test_every_participant_becomes_the_assistant_once(spark):
     # Invented chat turns.
     turns = [
         (1, 0, "system", "Be kind."), (1, 2, "bo b", "Hi<|im_end|>"), (1, 1, "ann", "Hello 😀"), (1, 3, "ann", None),
-        (1, 3, "ann", None), (1, 700, "ann", "late"), (2, 0, "system", "alone"), (3, None, None, "who"),
+        (1, 3, "ann", None), (1, 300, "system", "Go on."), (1, 700, "ann", "late"), (2, 0, "system", "alone"), (3, None, None, "who"),
     ]
     rows = chat_format.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
     found = {(r.conv_id, r.part, r.assistant): r for r in rows}
-    assert set(found) == {(1, 0, "ann"), (1, 0, "bo b"), (1, 2, "ann"), (3, 0, "unknown")}
+    assert len(rows) == len(found)
+    assert set(found) == {*((1, part, name) for part in range(3) for name in ("ann", "bo b")), (3, 0, "unknown")}
+    assert (found[1, 1, "ann"].text, found[1, 1, "ann"].mask) == ("<|im_start|>system\nGo on.<|im_end|>\n", [])
+    assert (found[1, 2, "bo b"].text, found[1, 2, "bo b"].mask) == ("<|im_start|>user name=ann\nlate<|im_end|>\n", [])
     ann = found[1, 0, "ann"]
     assert ann.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHello 😀<|im_end|>\n"
                         "<|im_start|>user name=bo_b\nHi< |im_end| ><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
