@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesworks.llm import (bpe, chat_format, decontaminate, jaccard_join, language, line_dedup, quality_cnn,
                              quality_rules, token_counts, url_filter)
+from seriesworks.llm.common import lower_ascii
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,9 +81,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                         _sha(F.array_join("item_ids", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages may be used, by host and path rules and the list of blocked domains."""
-    domains = spark.createDataFrame([(d,) for d in url_filter.BLOCKED_DOMAINS], "domain string")
+def url_verdicts(spark: SparkSession, data_dir: str, block_list: str | None = None) -> DataFrame:
+    """Which pages may be used, by host and path rules and the list of blocked domains.
+
+    ``block_list`` is the path of a parquet table with a column ``domain``; without it, a short list of the library's is used.
+    """
+    if block_list:
+        domains = spark.read.parquet(block_list).select(lower_ascii(F.col("domain")).alias("domain"))
+    else:
+        domains = spark.createDataFrame([(d,) for d in url_filter.BLOCKED_DOMAINS], "domain string")
     judged = url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), domains)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from seriesworks.llm import chat_format, decontaminate, line_dedup, url_filter
+from seriesworks.llm import chat_format, decontaminate, line_dedup, queries, url_filter
 
 DOCS = "doc_id long, text string, row string, flags int"
 
@@ -134,6 +134,15 @@ def test_urls_are_judged_by_the_longest_rule_then_the_list(spark):
         assert (row.host, row.path, row.rule, row.verdict) == cases[row.url], row.url
 
 
+def test_pages_are_judged_by_a_given_block_list(spark, tmp_path):
+    urls = ["http://a.bad.net/x", "http://good.net/x", "http://spam-farm.example.net/x"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([("Bad.net",), (None,)], "domain string").write.parquet(f"{tmp_path}/list")
+    for block_list, want in ((f"{tmp_path}/list", ["block", "allow", "allow"]), (None, ["allow", "allow", "block"])):
+        rows = queries.url_verdicts(spark, str(tmp_path), block_list).orderBy("page_id").collect()
+        assert [r.verdict for r in rows] == want
+
+
 def test_the_cascade_is_exact_over_its_universe(spark):
     keys = spark.range(4000).selectExpr("concat('host', id) AS key", "id % 7 = 0 AS listed")
     cascade = url_filter.BloomCascade(keys, bits_per_key=3)
