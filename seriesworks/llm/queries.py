@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesworks.llm import (bpe, chat_format, decontaminate, jaccard_join, language, line_dedup, quality_cnn,
-                             quality_rules, token_counts, url_filter)
+                             quality_rules, spelling, token_counts, token_files, token_links, url_filter)
 from seriesworks.llm.common import lower_ascii
+from seriesworks.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +104,26 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 90 % of their three-word shingles."""
     return jaccard_join.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def linked_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document, and how common their pairs are in all."""
+    spec = token_counts.read_tokenizer(spark, _tokenizer(tokenizer_dir, "byte_bpe_50k.json"))
+    model = token_links.read_model(spark, _tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
+    aligned = token_links.align_tokens(_table(spark, data_dir, "documents"), spec, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha(F.col("groups")))
+    counted = token_links.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", *token_links.COUNTED, "n_best", "count_sum", "groups_sha256")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Every document's token ids written to files in ``out_dir``, and each one's place and checksum as read from there."""
+    spec = token_counts.read_tokenizer(spark, _tokenizer(tokenizer_dir, "byte_bpe_50k.json"))
+    folder = f"{out_dir or run_folder(spark)}/tokens"
+    token_files.write_tokens(_table(spark, data_dir, "documents"), spec, folder, end_id=2)
+    return token_files.with_checksums(token_files.read_tokens(spark, folder))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, with a typing error in one of 97, and the form that each is probably a variant of."""
+    return spelling.group_variants(spelling.count_words(_table(spark, data_dir, "documents"), slip=97))
