@@ -1,4 +1,4 @@
-"""Quantile expressions: exact linear percentiles, midpoint quantiles of sorted arrays."""
+"""Quantile and ratio expressions."""
 
 from __future__ import annotations
 
@@ -12,15 +12,6 @@ def linear_quantiles(col: Column | str, qs: list[float]) -> Column:
     return F.percentile(c, F.array(*[F.lit(float(q)) for q in qs]))
 
 
-def midpoint_quantile(sorted_values: Column, q: float) -> Column:
-    """Quantile of a sorted array: mean of the values at the floor and ceiling of position q(n-1)."""
-    n = F.size(sorted_values)
-    pos = F.lit(float(q)) * (n - 1)
-    lo = F.floor(pos).cast("int") + 1
-    hi = F.ceil(pos).cast("int") + 1
-    return F.when(n > 0, (F.element_at(sorted_values, lo) + F.element_at(sorted_values, hi)) / 2.0)
-
-
 def nonzero_or_one(spread: Column) -> Column:
     """A spread of zero (or null) replaced by one, so scaling never divides by zero."""
     return F.when((spread == 0) | spread.isNull(), F.lit(1.0)).otherwise(spread)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seriesworks.config import CONDITION, SPEED, CleanParams
 from seriesworks.functions.stats import linear_quantiles, nonzero_or_one
 from seriesworks.functions.times import hour_floor, hour_number
-from seriesworks.session import materialize
+from seriesworks.operators.labels import BORDER
 
 UNBOUNDED = Window.unboundedPreceding
 
@@ -29,47 +29,61 @@ def negatives_to_null(df: DataFrame) -> DataFrame:
     return df.withColumn("value", F.when(F.col("value") < 0, F.lit(None).cast("double")).otherwise(F.col("value")))
 
 
+def by_asset(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by machine once, for the chain of per-machine windows that follows.
+
+    The number of partitions is the session's, so that adaptive execution does not put a few large machines and many
+    windows into a handful of tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "asset")
+
+
 def hourly_means(df: DataFrame, label: str | None = "anomaly") -> DataFrame:
-    """One row per (asset, measure, hour ``_h``) with readings: their mean and, with a label, the distinct reading
-    times with their labels (``_seen``)."""
-    aggs = [F.avg("value").alias("value")]
-    if label:
-        aggs.append(F.collect_set(F.struct("ts", label)).alias("_seen"))
-    return df.withColumn("_h", hour_floor("ts")).groupBy("asset", "measure", "_h").agg(*aggs)
+    """One row per (asset, measure, hour ``_h``) with readings: their mean and, with a label, the mean label of the machine's
+    distinct reading times in that hour. Partitioned by machine.
+
+    Reading times are kept apart only where they matter: in the hours that ``at_border`` marks, or in all hours of rows
+    without that column.
+    """
+    d = df.withColumn("_h", hour_floor("ts"))
+    if not label:
+        return by_asset(d.groupBy("asset", "measure", "_h").agg(F.avg("value").alias("value")))
+    time = F.when(F.col(BORDER), F.col("ts")) if BORDER in df.columns else F.col("ts")
+    parts = by_asset(d.groupBy("asset", "measure", "_h", time.alias("_t")).agg(
+        F.sum("value").alias("_sum"), F.count("value").alias("_n"), F.max(label).cast("double").alias(label)))
+    # Several measures share a reading time, which counts once.
+    first = F.row_number().over(Window.partitionBy("asset", "_h", "_t").orderBy("measure")) == 1
+    mean = F.avg(F.when(F.col("_first"), F.col(label))).over(Window.partitionBy("asset", "_h"))
+    return (parts.withColumn("_first", first).withColumn(label, mean).groupBy("asset", "measure", "_h")
+            .agg(F.try_divide(F.sum("_sum"), F.sum("_n")).alias("value"), F.max(label).alias(label)))
 
 
 def resample_hourly(df: DataFrame, label: str | None = "anomaly") -> DataFrame:
     """Hourly means on a complete grid from each machine's first to last hour, every measure at every hour.
 
-    The raw rows are read once and reduced to one row per (asset, measure, hour). That table is saved, as the grid
-    needs it several times. The label of an hour is the mean over the machine's distinct reading times in it, null if
-    it has none.
+    Each hour with readings also gives the empty ones up to the next, so the raw rows are read once and the grid needs no
+    join. The label of an hour is the mean over the machine's distinct reading times in it, null if it has none. The result
+    is partitioned by machine.
     """
-    vals = materialize(hourly_means(df, label))
-    span = vals.groupBy("asset").agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
-    hours = span.select("asset", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("_h"))
-    measures = vals.select("asset", "measure").distinct()
-    grid = hours.join(measures, "asset")
-    out = grid.join(vals.select("asset", "measure", "_h", "value"), ["asset", "measure", "_h"], "left")
-    cols = ["asset", "measure", F.col("_h").alias("ts"), "value"]
+    series, machine = Window.partitionBy("asset", "measure").orderBy("_h"), Window.partitionBy("asset")
+    d = (hourly_means(df, label).withColumn("_lo", F.min("_h").over(machine)).withColumn("_hi", F.max("_h").over(machine))
+         .withColumn("_before", F.lag("_h").over(series)).withColumn("_next", F.lead("_h").over(series)))
+    since = F.when(F.col("_before").isNull(), F.col("_lo")).otherwise(F.col("_h"))
+    until = F.when(F.col("_next").isNull(), F.col("_hi")).otherwise(F.col("_next") - F.expr("INTERVAL 1 HOUR"))
+    d = d.withColumn("ts", F.explode(F.sequence(since, until, F.expr("INTERVAL 1 HOUR"))))
+    own = F.col("ts") == F.col("_h")
+    d = d.withColumn("value", F.when(own, F.col("value")))
     if label:
-        lab = (vals.select("asset", "_h", F.explode("_seen").alias("_s")).select("asset", "_h", "_s.*").distinct()
-               .groupBy("asset", "_h").agg(F.avg(F.col(label).cast("double")).alias(label)))
-        out = out.join(lab, ["asset", "_h"], "left")
-        cols.append(label)
-    return out.select(*cols)
+        d = d.withColumn(label, F.max(F.when(own, F.col(label))).over(Window.partitionBy("asset", "ts")))
+    return d.select("asset", "measure", "ts", "value", *([label] if label else []))
 
 
-def by_asset(df: DataFrame) -> DataFrame:
-    """Hash-partition hourly rows by machine once, for the chain of per-machine windows that follows."""
-    return df.repartition("asset")
-
+def outlier_departure(df: DataFrame, window: int = 5) -> DataFrame:
+    """Adds ``departure``: how far the robust z-score of a value lies from the trailing rolling median of z.
 
-def outliers_to_null(df: DataFrame, window: int = 5, threshold: float = 99999.0) -> DataFrame:
-    """Null values whose robust z-score departs from the trailing rolling median of z by ``threshold`` or more.
-
-    z uses the whole (asset, measure) series; the rolling frame is the current and ``window``-1 preceding rows and
-    must hold ``window`` non-null z values, else the value is left as it is.
+    That is the highest threshold at which the value counts as an outlier. z uses the whole (asset, measure) series; the
+    rolling frame is the current and ``window``-1 preceding rows and must hold ``window`` non-null z values, else the
+    departure is null.
     """
     # Both windows use the same partition and order, so one sort serves them; the whole-series quantiles take a
     # full frame.
@@ -81,9 +95,19 @@ def outliers_to_null(df: DataFrame, window: int = 5, threshold: float = 99999.0)
     out = (df.withColumn("_q", q).withColumn("_z", z)
            .withColumn("_n", F.count("_z").over(frame))
            .withColumn("_m", F.percentile("_z", F.lit(0.5)).over(frame)))
-    bad = (F.col("_n") == window) & (F.abs(F.col("_z") - F.col("_m")) >= threshold)
-    return (out.withColumn("value", F.when(bad, F.lit(None).cast("double")).otherwise(F.col("value")))
-            .drop("_q", "_z", "_n", "_m"))
+    full = F.when(F.col("_n") == window, F.abs(F.col("_z") - F.col("_m")))
+    return out.withColumn("departure", full).drop("_q", "_z", "_n", "_m")
+
+
+def drop_departures(df: DataFrame, threshold: float) -> DataFrame:
+    """Values whose ``departure`` is ``threshold`` or more become null."""
+    bad = F.coalesce(F.col("departure") >= threshold, F.lit(False))
+    return df.withColumn("value", F.when(~bad, F.col("value"))).drop("departure")
+
+
+def outliers_to_null(df: DataFrame, window: int = 5, threshold: float = 99999.0) -> DataFrame:
+    """Null values that depart by ``threshold`` or more from the trailing rolling median (see :func:`outlier_departure`)."""
+    return drop_departures(outlier_departure(df, window), threshold)
 
 
 def _has_data(label: str | None) -> Column:
@@ -193,9 +217,12 @@ def clean_series(labelled: DataFrame, features: list[str], params: CleanParams =
                  label: str | None = "anomaly") -> DataFrame:
     """The whole cleaning chain: features, negatives, hourly resample, outliers, gaps, idle condition,
     forward fill, imputation, constant fill, rounding, completeness."""
-    d = negatives_to_null(keep_features(labelled, features))
-    d = by_asset(resample_hourly(d, label))
-    d = outliers_to_null(d, params.outlier_window, params.outlier_threshold)
+    d = resample_hourly(negatives_to_null(keep_features(labelled, features)), label)
+    return clean_hours(outliers_to_null(d, params.outlier_window, params.outlier_threshold), params, label)
+
+
+def clean_hours(d: DataFrame, params: CleanParams = CleanParams(), label: str | None = "anomaly") -> DataFrame:
+    """The steps of the cleaning chain that follow the removal of outliers, over hourly rows."""
     d = split_long_gaps(d, params.gap_threshold, label)
     d = forward_fill(null_when_idle(d))
     d = impute(d, params.impute_window, params.impute_min_periods, params.impute_centered, label=label)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesworks.config import FREQUENCY
-from seriesworks.functions.stats import midpoint_quantile
 from seriesworks.functions.text import application_of
 
 
@@ -66,39 +67,63 @@ def engineer_features(clean: DataFrame, vocabulary: list[str], min_data_points:
     return d.select(*cols)
 
 
-def _series(keys: list[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy("ts")
+SERIES_KEYS = ["asset", "segment_id", "measure"]
 
 
-SERIES_KEYS = ["asset", "segment_id", "measure"]
+def frame_statistics(frames: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Median and interquartile range of each row without its NaN; the quartiles take the midpoint of their neighbours."""
+    ordered = np.sort(frames, axis=1)  # NaN goes last
+    last = np.maximum((~np.isnan(frames)).sum(axis=1) - 1, 0)
+
+    def at(q: float) -> np.ndarray:
+        ends = np.floor(q * last).astype(int), np.ceil(q * last).astype(int)
+        low, high = (np.take_along_axis(ordered, i[:, None], axis=1)[:, 0] for i in ends)
+        return (low + high) / 2
+
+    return at(0.5), at(0.75) - at(0.25)
+
+
+def rolling_differences(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far median and interquartile range of each trailing frame lie from those of the series, NaN until full."""
+    values = np.asarray(values, dtype=float)
+    out = np.full((2, len(values)), np.nan)
+    if len(values) >= window:
+        framed = frame_statistics(np.lib.stride_tricks.sliding_window_view(values, window))
+        for row, whole, frame in zip(out, frame_statistics(values[None]), framed):
+            row[window - 1:] = np.abs(whole - frame)
+    return out[0], out[1]
+
+
+def _rolled(df: DataFrame, window: int, value: str, keys: list[str]) -> DataFrame:
+    """The rows with both rolling features and ``_pos``, their place in the series. Each series is read once, as an array
+    bounded by its hours, of which only the values go to Python."""
+
+    @F.pandas_udf("struct<rolling_median_diff: array<double>, rolling_iqr_diff: array<double>>")
+    def differences(series: pd.Series) -> pd.DataFrame:
+        found = [rolling_differences(values, window) for values in series]
+        return pd.DataFrame({"rolling_median_diff": [m for m, _ in found], "rolling_iqr_diff": [q for _, q in found]})
+
+    others = [c for c in df.columns if c not in keys and c != "ts"]
+    rows = F.array_sort(F.collect_list(F.struct("ts", *others))).alias("_rows")
+    series = df.groupBy(*keys).agg(rows).withColumn("_d", differences(F.col(f"_rows.{value}")))
+    zipped = F.arrays_zip("_rows", F.col("_d.rolling_median_diff").alias("m"), F.col("_d.rolling_iqr_diff").alias("q"))
+    flat = series.select(*keys, F.posexplode(zipped).alias("_pos", "_r"))
+    features = [F.when(~F.isnan(f"_r.{c}"), F.col(f"_r.{c}")).alias(name)
+                for c, name in (("m", "rolling_median_diff"), ("q", "rolling_iqr_diff"))]
+    columns = [F.col(c) if c in keys else F.col(f"_r._rows.{c}").alias(c) for c in df.columns]
+    return flat.select(*columns, *features, "_pos")
 
 
 def rolling_median_diff(df: DataFrame, window: int = 24, value: str = "scaled", keys: list[str] = SERIES_KEYS) -> DataFrame:
     """|median of the whole series - median of the current and ``window``-1 preceding rows|, null until full."""
-    whole = F.percentile(value, F.lit(0.5)).over(Window.partitionBy(*keys))
-    frame = F.percentile(value, F.lit(0.5)).over(_series(keys).rowsBetween(-(window - 1), 0))
-    full = F.row_number().over(_series(keys)) >= window
-    return df.withColumn("rolling_median_diff", F.when(full, F.abs(whole - frame)))
+    return _rolled(df, window, value, keys).drop("rolling_iqr_diff", "_pos")
 
 
 def rolling_iqr_diff(df: DataFrame, window: int = 24, value: str = "scaled", keys: list[str] = SERIES_KEYS) -> DataFrame:
-    """|IQR of the whole series - IQR of the trailing frame|, quantiles by the midpoint rule, null until full.
-
-    The whole-series IQR comes from one sorted array per series (bounded by its hours), joined back by key.
-    """
-    def iqr(sorted_values):
-        return midpoint_quantile(sorted_values, 0.75) - midpoint_quantile(sorted_values, 0.25)
-
-    whole = df.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_all")).select(
-        *keys, iqr(F.col("_all")).alias("_whole"))
-    framed = F.sort_array(F.collect_list(value).over(_series(keys).rowsBetween(-(window - 1), 0)))
-    full = F.row_number().over(_series(keys)) >= window
-    d = df.withColumn("_frame", framed).withColumn("_full", full).join(whole, keys, "left")
-    return (d.withColumn("rolling_iqr_diff", F.when(F.col("_full"), F.abs(F.col("_whole") - iqr(F.col("_frame")))))
-            .drop("_frame", "_full", "_whole"))
+    """|IQR of the whole series - IQR of the trailing frame|, quantiles by the midpoint rule, null until full."""
+    return _rolled(df, window, value, keys).drop("rolling_median_diff", "_pos")
 
 
 def statistical_features(df: DataFrame, window: int = 24, value: str = "scaled", keys: list[str] = SERIES_KEYS) -> DataFrame:
     """Both rolling features, without the first ``window``-1 rows of each series."""
-    d = rolling_iqr_diff(rolling_median_diff(df, window, value, keys), window, value, keys)
-    return d.withColumn("_rn", F.row_number().over(_series(keys))).filter(F.col("_rn") >= window).drop("_rn")
+    return _rolled(df, window, value, keys).filter(F.col("_pos") >= window - 1).drop("_pos")

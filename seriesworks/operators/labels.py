@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesworks.config import ANOMALY, IGNORE
-from seriesworks.functions.times import ntz
+from seriesworks.functions.times import hour_floor, ntz
+
+# Column that marks readings in an hour with a border between normal and anomalous time.
+BORDER = "at_border"
 
 
 def merged_intervals(intervals: DataFrame) -> DataFrame:
@@ -48,6 +51,17 @@ def label_intervals(readings: DataFrame, intervals: DataFrame) -> DataFrame:
     return flag_in_intervals(readings, intervals.filter(F.col("kind") == ANOMALY), "anomaly")
 
 
+def mark_border_hours(labelled: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Adds ``at_border``: whether an ANOMALY interval of the machine starts or ends in the reading's hour.
+
+    In all other hours every reading of the machine has the same label.
+    """
+    merged = merged_intervals(intervals.filter(F.col("kind") == ANOMALY))
+    hours = merged.select("asset", F.explode(F.array(hour_floor("start_ts"), hour_floor("end_ts"))).alias("_hour")).distinct()
+    out = labelled.withColumn("_hour", hour_floor("ts")).join(hours.withColumn("_b", F.lit(True)), ["asset", "_hour"], "left")
+    return out.withColumn(BORDER, F.col("_b").isNotNull()).drop("_hour", "_b")
+
+
 def ignore_cuts(intervals: DataFrame) -> DataFrame:
     """Per asset with IGNORE records: the latest end, before which all its data is discarded."""
     return (intervals.filter(F.col("kind") == IGNORE)

@@ -38,6 +38,12 @@ def labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS,
     return labels.label_readings(readings(spark, data_dir, raw), intervals(spark, data_dir, settings), cut)
 
 
+def labelled_for_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS,
+                       raw: DataFrame | None = None) -> DataFrame:
+    """Labelled readings that also say whether an anomaly starts or ends in their hour, as the hourly resample wants."""
+    return labels.mark_border_hours(labelled(spark, data_dir, settings, raw), intervals(spark, data_dir, settings))
+
+
 def unlabelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Inference ingest: ignore and cut-off filters, no labels."""
     cut = parse_day_first(settings.ingest.cut_off_date)
@@ -48,8 +54,8 @@ def unlabelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def hourly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Labelled feature readings on the hourly grid, partitioned by machine."""
     feats = feature_measures(spark, data_dir)
-    d = clean.negatives_to_null(clean.keep_features(labelled(spark, data_dir, settings), feats))
-    return clean.by_asset(clean.resample_hourly(d))
+    d = clean.negatives_to_null(clean.keep_features(labelled_for_hours(spark, data_dir, settings), feats))
+    return clean.resample_hourly(d)
 
 
 def segmented(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,7 +66,8 @@ def segmented(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 def cleaned(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS,
             raw: DataFrame | None = None) -> DataFrame:
-    return clean.clean_series(labelled(spark, data_dir, settings, raw), feature_measures(spark, data_dir), settings.clean)
+    return clean.clean_series(labelled_for_hours(spark, data_dir, settings, raw), feature_measures(spark, data_dir),
+                              settings.clean)
 
 
 def cleaned_unlabelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
