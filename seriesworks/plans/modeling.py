@@ -131,6 +131,8 @@ class FleetModel:
     is_default: bool = True
     train_max_error: float | None = None
     kind: str = "autoencoder"
+    lookahead: int = 0
+    statistical_window: int = 0  # hours of the rolling statistics beside the scaled values; 0 for none
 
 
 def _params_frame(spark: SparkSession, model: FleetModel) -> DataFrame:
@@ -144,9 +146,10 @@ def save_model(spark: SparkSession, model: FleetModel, model_dir: str) -> None:
     model.scalers.write.parquet(os.path.join(model_dir, "scalers"))
     _params_frame(spark, model).write.parquet(os.path.join(model_dir, "model"))
     row = (model.features, model.vocabulary, json.dumps(asdict(model.clean)), model.lookback, model.threshold,
-           model.is_default, model.train_max_error, model.kind)
+           model.is_default, model.train_max_error, model.kind, model.lookahead, model.statistical_window)
     spark.createDataFrame([row], "features array<string>, vocabulary array<string>, clean string, lookback int, "
-                                 "threshold double, is_default boolean, train_max_error double, kind string").write.parquet(
+                                 "threshold double, is_default boolean, train_max_error double, kind string, "
+                                 "lookahead int, statistical_window int").write.parquet(
         os.path.join(model_dir, "settings"))
 
 
@@ -157,6 +160,26 @@ def load_model(spark: SparkSession, model_dir: str) -> FleetModel:
                       **{**saved, "clean": CleanParams(**json.loads(saved["clean"]))})
 
 
+def with_statistics(scaled: DataFrame, window: int, lookback: int) -> DataFrame:
+    """Scaled rows (with ``fit``) and, as further measures, the rolling statistics of each measure.
+
+    The statistics take the first hours of a series. Series without ``window`` hours more than a look-back are left out.
+    """
+    lengths = wn.min_length_filter(scaled.select(*wn.SEGMENT, "ts").distinct(), lookback, window)
+    rows = fj.fe.statistical_features(scaled.join(lengths.filter("kept"), wn.SEGMENT, "left_semi"), window)
+    values = [F.struct("measure", "scaled"), *[F.struct(F.concat("measure", F.lit(f"_{s}")).alias("measure"), F.col(s).alias("scaled"))
+                                               for s in wn.STATISTICS]]
+    return rows.select(*wn.SEGMENT, "ts", "fit", F.explode(F.array(*values)).alias("v")).select(*wn.SEGMENT, "ts", "fit", "v.*")
+
+
+def model_series(scaled: DataFrame, features: list[str], window: int, lookback: int) -> DataFrame:
+    """Scaled rows (with ``fit``) as the series that a model with this statistical window sees."""
+    if not window:
+        return fleet_series(scaled, features)
+    names = [*features, *[f"{f}_{s}" for s in wn.STATISTICS for f in features]]
+    return fleet_series(with_statistics(scaled, window, lookback), names)
+
+
 def machine_scores(clean: DataFrame, model: FleetModel) -> DataFrame:
     """The model's score of each hour (the autoencoder's: of the window that ends there). A series that cannot be scored
     has one row without a time, with the reason in ``failure``."""
@@ -166,7 +189,7 @@ def machine_scores(clean: DataFrame, model: FleetModel) -> DataFrame:
         sampled = int(model.params.loc[model.params["node"] == 0, "size"].max())
         scored = iforest.score(hour_features(scaled, model.features), nodes, sampled, ["asset", "ts"])
         return scored.select("asset", "ts", "score", F.lit(None).cast("string").alias("failure"))
-    series = fleet_series(scaled.withColumn("fit", F.lit(False)), model.features)
+    series = model_series(scaled.withColumn("fit", F.lit(False)), model.features, model.statistical_window, model.lookback)
     errors = linear_ae.reconstruction_error(series, model.params, keep_failures=True)
     return errors.select("asset", F.col("end_ts").alias("ts"), F.col("error").alias("score"), "failure")
 
@@ -182,12 +205,13 @@ def window_scores(clean: DataFrame, model: FleetModel) -> DataFrame:
 
 
 def fit_model(spark: SparkSession, data_dir: str, settings: ModelParams = M,
-              clean: DataFrame | None = None) -> tuple[FleetModel, DataFrame]:
+              clean: DataFrame | None = None, cleaning: CleanParams = DEFAULTS.clean) -> tuple[FleetModel, DataFrame]:
     """The model fitted on the training windows, with the threshold that suits the validation machines, and the scored
     hours of all machines in the split with their truth.
 
     A training window ends in a normal operating hour with no anomaly ahead. What lies before that hour stays in the
-    window: machines seldom run for a whole look-back without a stop. A caller passing ``clean`` has materialized it.
+    window: machines seldom run for a whole look-back without a stop. A caller passing ``clean`` has materialized it, and says
+    with which settings it was cleaned.
     """
     clean = clean if clean is not None else materialize(common.cleaned(spark, data_dir))
     split = fj.manifest(spark, data_dir)
@@ -198,7 +222,7 @@ def fit_model(spark: SparkSession, data_dir: str, settings: ModelParams = M,
     marked = scaled.join(ends, ["asset", "segment_id", "ts"], "left").withColumn("fit", F.col("_end").isNotNull())
     params = linear_ae.fit(fleet_series(marked, features), len(features), settings.lookback, settings.n_components,
                            seed=settings.seed)
-    model = FleetModel(scalers, params, features, vocabulary, DEFAULTS.clean, settings.lookback)
+    model = FleetModel(scalers, params, features, vocabulary, cleaning, settings.lookback)
 
     truth = clean.groupBy("asset", "ts").agg(F.max("anomaly").alias("truth"))
     hours = window_scores(clean, model).join(truth, ["asset", "ts"]).join(split, "asset")
@@ -303,7 +327,7 @@ def score_fleet(spark: SparkSession, data_dir: str, model_dir: str | None = None
     if out_dir:
         scores = materialize(scores)
     scored = with_operation(scores, clean)
-    hourly = sc.inference_report(scored, model.threshold, M.lookahead)
+    hourly = sc.inference_report(scored, model.threshold, model.lookahead)
     if out_dir:
         hourly.write.partitionBy("asset").parquet(os.path.join(out_dir, "hourly"))
         sc.daily_report(scored, model.threshold).write.partitionBy(
