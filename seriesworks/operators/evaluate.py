@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from seriesworks.config import ANOMALY
 from seriesworks.functions.distributed import suffix_sums
 from seriesworks.functions.stats import f1_of, safe_ratio
+from seriesworks.functions.times import add_hours, seconds_between
 from seriesworks.operators.labels import flag_in_intervals
 from seriesworks.operators.scores import floored
 
@@ -261,3 +262,25 @@ def anomaly_spans(hours: DataFrame, daily: DataFrame) -> DataFrame:
     both = hourly.unionByName(days)
     return spans(both, ["asset", "source", "series"], "ts", "v").select("asset", "source", "series", "start_ts",
                                                                         "end_ts")
+
+
+def alert_lead_times(episodes: DataFrame, predictions: DataFrame, hours: int = 24) -> DataFrame:
+    """For each annotated episode whether the model warned of it, and how many hours before its start.
+
+    Alerts count from ``hours`` before the start to the end of the episode. ``outcome`` is early, late (only after the
+    start), missed, or unscored. Rows meet by machine and day, so that a machine's hours spread over many tasks.
+    """
+    since = add_hours("start_ts", -hours)
+    days = episodes.select("annotation_id", F.col("asset").alias("_a"), since.alias("_since"), F.col("end_ts").alias("_until"),
+                           F.explode(F.sequence(F.to_date(since), F.to_date("end_ts"))).alias("_day"))
+    scored = predictions.filter(F.col("pred").isNotNull()).select("asset", "ts", "pred", F.to_date("ts").alias("_on"))
+    inside = ((F.col("asset") == F.col("_a")) & (F.col("_on") == F.col("_day")) & (F.col("ts") >= F.col("_since"))
+              & (F.col("ts") <= F.col("_until")))
+    found = scored.join(days, inside).groupBy("annotation_id").agg(
+        F.count("*").alias("n_scored"), F.min(F.when(F.col("pred") == 1, F.col("ts"))).alias("first_alert_ts"))
+    d = episodes.select("annotation_id", "asset", "start_ts", "end_ts").join(found, "annotation_id", "left")
+    first = F.col("first_alert_ts")
+    outcome = (F.when(F.col("n_scored").isNull(), "unscored").when(first.isNull(), "missed")
+               .when(first < F.col("start_ts"), "early").otherwise("late"))
+    return d.select("annotation_id", "asset", "start_ts", "end_ts", F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
+                    "first_alert_ts", (seconds_between(first, "start_ts") / 3600).alias("lead_hours"), outcome.alias("outcome"))

@@ -69,8 +69,8 @@ def approx_scaler_fit(clean: DataFrame, label: str = "anomaly", accuracy: int =
                     nonzero_or_one(F.col("_q")[2] - F.col("_q")[0]).alias("scale"), "n"))
 
 
-def apply_scaler(df: DataFrame, params: DataFrame, value: str = "value") -> DataFrame:
-    """Scale with the machine's own parameters for the measure, else the global ones; ``scope`` tells which.
+def with_parameters(df: DataFrame, params: DataFrame) -> DataFrame:
+    """Adds ``center`` and ``scale``: the machine's own for the measure, else the global ones; ``scope`` tells which.
 
     The global table has one row per feature measure (a fixed, small catalogue), so it is broadcast.
     """
@@ -83,5 +83,23 @@ def apply_scaler(df: DataFrame, params: DataFrame, value: str = "value") -> Data
     center = F.when(use_own, F.col("_c1")).otherwise(F.col("_c2"))
     scale = F.when(use_own, F.col("_s1")).otherwise(F.col("_s2"))
     scope = F.when(use_own, F.lit("asset")).when(F.col("_c2").isNotNull(), F.lit("global"))
-    return (d.withColumn("scaled", (F.col(value) - center) / scale).withColumn("scope", scope)
-            .drop("_c1", "_s1", "_c2", "_s2"))
+    return d.withColumns({"center": center, "scale": scale, "scope": scope}).drop("_c1", "_s1", "_c2", "_s2")
+
+
+def apply_scaler(df: DataFrame, params: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``scaled``, the value under its machine's own or the global parameters, and their ``scope``."""
+    d = with_parameters(df, params).withColumn("scaled", (F.col(value) - F.col("center")) / F.col("scale"))
+    return d.drop("center", "scale")
+
+
+def drift(normal: DataFrame, params: DataFrame) -> DataFrame:
+    """How far the values of each (asset, measure) have moved from the parameters they are scaled with.
+
+    ``shift`` is the distance of their median from the centre and ``spread`` their interquartile range, both in units of the
+    scale; null without parameters.
+    """
+    found = normal.groupBy(*SERIES).agg(F.count("*").alias("n_new"), linear_quantiles("value", [0.25, 0.5, 0.75]).alias("_q"))
+    d = with_parameters(found, params)
+    return d.select(*SERIES, "scope", "center", "scale", "n_new", F.col("_q")[1].alias("new_median"),
+                    ((F.col("_q")[1] - F.col("center")) / F.col("scale")).alias("shift"),
+                    ((F.col("_q")[2] - F.col("_q")[0]) / F.col("scale")).alias("spread"))

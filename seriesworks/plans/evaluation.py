@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriesworks.config import DEFAULTS
 from seriesworks.operators import evaluate as ev
 from seriesworks.operators import scores as sc
-from seriesworks.plans import common
+from seriesworks.plans import common, ingest, scoring
 from seriesworks.plans.scoring import latest, with_partition
 from seriesworks.session import materialize
 
@@ -79,3 +79,9 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = sc.daily_report(latest(spark, data_dir), M.threshold)
     return ev.anomaly_spans(hours(spark, data_dir), daily)
+
+
+def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every annotated anomaly whether the hourly scores warned of it, and how far ahead."""
+    current = ingest.upsert_annotations(spark, data_dir).filter("kind = 'ANOMALY' AND end_ts >= start_ts")
+    return ev.alert_lead_times(current, scoring.inference_report(spark, data_dir))

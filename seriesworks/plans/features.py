@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesworks.config import DEFAULTS
+from seriesworks.functions.times import ntz
 from seriesworks.operators import features as fe
 from seriesworks.operators import scale as sc
 from seriesworks.operators import split as sp
@@ -104,9 +108,40 @@ def statistical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("asset", "segment_id", "measure", "ts", "scaled", "rolling_median_diff", "rolling_iqr_diff")
 
 
-def split_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+# Scaling parameters are saved at this time; readings from then on can have drifted.
+TRAINED = dt.datetime(2022, 1, 1)
+
+
+def sensor_drift(spark: SparkSession, data_dir: str, trained: dt.datetime = TRAINED) -> DataFrame:
+    """How far each machine's normal readings since ``trained`` have moved from the parameters fitted on those before."""
+    clean = materialize(common.cleaned(spark, data_dir))
+    params = sc.fit_scalers(clean.filter(F.col("ts") < ntz(trained)), manifest(spark, data_dir))
+    return sc.drift(clean.filter((F.col("anomaly") == 0) & (F.col("ts") >= ntz(trained))), params)
+
+
+def _save_split(table: DataFrame, out_dir: str) -> None:
+    table.filter("partition IS NOT NULL").select("asset", "partition").write.parquet(os.path.join(out_dir, "split_manifest.parquet"))
+
+
+def split_by_asset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A new stratified split of the machines; with ``out_dir`` it is saved there as a manifest."""
+    m = DEFAULTS.model
+    table = sp.split_by_asset(read_table(spark, data_dir, "sensor_readings"), m.test_size, m.seed)
+    if out_dir:
+        _save_split(table, out_dir)
+    return table
+
+
+def extend_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The saved split with new machines placed; with ``out_dir`` the manifest is saved there, and a report of the machines
+    that are new in it or have no readings any more."""
     m = DEFAULTS.model
-    return sp.split_by_asset(read_table(spark, data_dir, "sensor_readings"), m.test_size, m.seed)
+    table = sp.extend_split(read_table(spark, data_dir, "sensor_readings"), manifest(spark, data_dir), m.test_size, m.seed)
+    if out_dir:
+        table = materialize(table)
+        _save_split(table, out_dir)
+        table.filter("status != 'kept'").write.parquet(os.path.join(out_dir, "changed"))
+    return table
 
 
 def split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +149,11 @@ def split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.split_by_time(hours, DEFAULTS.model.test_size)
 
 
-def follow_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.follow_split(read_table(spark, data_dir, "sensor_readings"), manifest(spark, data_dir))
+def follow_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The partition that the saved split gives each machine. With ``out_dir`` two reports are written there: listed machines
+    ``without_readings``, and machines ``not_listed``."""
+    readings, saved = read_table(spark, data_dir, "sensor_readings"), manifest(spark, data_dir)
+    if out_dir:
+        sp.listed_without_readings(readings, saved).write.parquet(os.path.join(out_dir, "without_readings"))
+        sp.missing_from_manifest(readings, saved).write.parquet(os.path.join(out_dir, "not_listed"))
+    return sp.follow_split(readings, saved)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seriesworks.config import DEFAULTS
@@ -15,9 +17,22 @@ from seriesworks.sources import readings as rd
 from seriesworks.sources.tables import read_table
 
 
-def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, de-duplicated long readings table: one row per (asset, measure, ts)."""
-    return common.readings(spark, data_dir)
+def ingest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validated, de-duplicated long readings table: one row per (asset, measure, ts).
+
+    With ``out_dir`` the table is written there as ``readings``, rows without a time as ``quarantine``, and their numbers,
+    counted while writing, as ``counts``.
+    """
+    if not out_dir:
+        return common.readings(spark, data_dir)
+    raw, seen = read_table(spark, data_dir, "sensor_readings"), Observation()
+    watched = raw.observe(seen, F.count("*").alias("n_rows"), F.count_if(F.col("ts").isNull()).alias("n_quarantined"))
+    common.readings(spark, data_dir, watched).write.parquet(os.path.join(out_dir, "readings"))
+    counts = seen.get
+    # The files' statistics let this read skip everything that has no row without a time.
+    rd.quarantined(raw).write.parquet(os.path.join(out_dir, "quarantine"))
+    spark.createDataFrame([counts], "n_rows long, n_quarantined long").write.parquet(os.path.join(out_dir, "counts"))
+    return spark.read.parquet(os.path.join(out_dir, "readings"))
 
 
 def combine_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,6 +233,50 @@ def fit_model(spark: SparkSession, data_dir: str, settings: ModelParams = M,
     return replace(model, threshold=best["threshold"], is_default=best["is_default"], train_max_error=train_max), hours
 
 
+def threshold_choice(windows: DataFrame, settings: ModelParams = M) -> DataFrame:
+    """Recall, F1 and false-positive rate of every candidate threshold over ``windows`` (``score``, ``truth``), and which one
+    is ``chosen``: the highest recall with few enough false positives. Idle machines count like others."""
+    sweep = materialize(ev.threshold_sweep(windows.withColumn("operating", F.lit(1)), settings.terminating_recall))
+    best = ev.best_threshold(sweep, settings.max_fpr, settings.threshold).first()
+    chosen = (F.col("threshold") == best["threshold"]) & F.lit(not best["is_default"])
+    return sweep.withColumn("chosen", chosen)
+
+
+def model_threshold_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the autoencoder and choose its threshold on the training machines.
+
+    Every window's error and truth go to ``window_errors`` in ``out_dir`` (a folder of this run if not given), by partition and
+    machine. The table of candidates is made from what was written and saved as ``thresholds``, and the model with the
+    chosen threshold and the largest training error beside it.
+    """
+    out_dir = out_dir or run_folder(spark)
+    features, vocabulary = common.feature_measures(spark, data_dir), fj.vocabulary(spark, data_dir)
+    clean, split = materialize(common.cleaned(spark, data_dir)), fj.manifest(spark, data_dir)
+    scalers = materialize(fj.sc.fit_scalers(clean, split))
+    series = normal_series(spark, data_dir, fj.sc.apply_scaler(clean, scalers))
+    params = fit_autoencoder(spark, data_dir, series)
+    truth = fj.fe.engineer_features(clean, vocabulary, DEFAULTS.features.min_data_points).select(
+        "asset", "ts", F.col("anomaly").alias("truth"))
+    errors = linear_ae.reconstruction_error(series, params).select("asset", F.col("end_ts").alias("ts"), F.col("error").alias("score"))
+    windows = errors.join(truth, ["asset", "ts"]).join(split, "asset")
+    # Folder names are not read back as values, so that a machine called 007 keeps its name.
+    folders = {f"{c}_folder": F.col(c) for c in ("partition", "asset")}
+    written = os.path.join(out_dir, "window_errors")
+    windows.withColumns(folders).repartition("asset").write.partitionBy(*folders).parquet(written)
+
+    train = spark.read.schema("asset string, ts timestamp_ntz, score double, truth int, partition string").parquet(
+        written).filter("partition = 'train'")
+    table = threshold_choice(train)
+    table.write.parquet(os.path.join(out_dir, "thresholds"))
+    table = spark.read.parquet(os.path.join(out_dir, "thresholds"))
+    chosen = table.filter("chosen").first()
+    threshold = chosen["threshold"] if chosen else M.threshold
+    highest = train.agg(F.max("score")).first()[0]
+    save_model(spark, FleetModel(scalers, params, features, vocabulary, DEFAULTS.clean, M.lookback, threshold, chosen is None,
+                                 highest), out_dir)
+    return table
+
+
 def train_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         settings: ModelParams = M) -> DataFrame:
     """Training entry point: scalers, training windows, linear autoencoder, validation threshold, evaluation table.

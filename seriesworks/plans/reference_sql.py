@@ -498,3 +498,22 @@ runs AS (SELECT *, sum(CASE WHEN v = 1 AND pv IS DISTINCT FROM 1 THEN 1 ELSE 0 E
                 (PARTITION BY asset, source, series ORDER BY ts ROWS UNBOUNDED PRECEDING) AS r FROM nx)
 SELECT asset, source, series, min(ts) AS start_ts, arg_max(coalesce(nxt, ts), ts) AS end_ts
 FROM runs WHERE v = 1 GROUP BY asset, source, series, r""")
+ALERT_LEAD_TIME = f"""
+WITH e AS (SELECT * FROM ({UPSERT_ANNOTATIONS}) WHERE kind = 'ANOMALY' AND end_ts >= start_ts),
+p AS (SELECT * FROM ({INFERENCE_REPORT}) WHERE pred IS NOT NULL),
+f AS (SELECT e.annotation_id, e.asset, e.start_ts, e.end_ts, count(p.ts) AS n_scored,
+             min(CASE WHEN p.pred = 1 THEN p.ts END) AS first_alert_ts
+      FROM e LEFT JOIN p ON p.asset = e.asset AND p.ts BETWEEN e.start_ts - INTERVAL 24 HOUR AND e.end_ts GROUP BY ALL)
+SELECT *, epoch(start_ts - first_alert_ts) / 3600 AS lead_hours,
+       CASE WHEN n_scored = 0 THEN 'unscored' WHEN first_alert_ts IS NULL THEN 'missed'
+            WHEN first_alert_ts < start_ts THEN 'early' ELSE 'late' END AS outcome FROM f"""
+SENSOR_DRIFT = with_(FIT_SCALERS_CTE.replace("FROM clean c JOIN split_manifest m ON m.asset = c.asset WHERE",
+                                             "FROM clean c JOIN split_manifest m ON m.asset = c.asset WHERE c.ts < TIMESTAMP '2022-01-01' AND"), """,
+fresh AS (SELECT asset, measure, count(*) AS n_new, quantile_cont(value, 0.5) AS new_median,
+                 quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS width
+          FROM clean WHERE anomaly = 0 AND ts >= TIMESTAMP '2022-01-01' GROUP BY asset, measure)
+SELECT f.asset, f.measure, coalesce(o.scope, g.scope) AS scope, coalesce(o.center, g.center) AS center,
+       coalesce(o.scale, g.scale) AS scale, n_new, new_median, (new_median - coalesce(o.center, g.center)) / coalesce(o.scale, g.scale) AS shift,
+       width / coalesce(o.scale, g.scale) AS spread
+FROM fresh f LEFT JOIN params o ON o.scope = 'asset' AND o.asset = f.asset AND o.measure = f.measure
+LEFT JOIN params g ON g.scope = 'global' AND g.measure = f.measure""")
