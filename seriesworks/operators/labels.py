@@ -96,3 +96,16 @@ def label_readings(readings: DataFrame, intervals: DataFrame, cut_off: dt.dateti
     """Training ingest: cut-off filter, ignore filter, then interval labels."""
     kept = ignore_filter(cutoff_filter(readings.select("asset", "measure", "ts", "value"), cut_off), intervals)
     return label_intervals(kept, intervals).select("asset", "measure", "ts", "value", "anomaly")
+
+
+def reading_labels(readings: DataFrame, intervals: DataFrame, cut_off: dt.datetime) -> DataFrame:
+    """The label of each distinct (asset, ts) that the filters of :func:`label_readings` keep."""
+    times = readings.select("asset", "ts").distinct()
+    kept = ignore_filter(cutoff_filter(times, cut_off), intervals)
+    return label_intervals(kept, intervals).select("asset", "ts", "anomaly")
+
+
+def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Reading times whose label differs, null where a labelling drops the reading."""
+    both = old.withColumnRenamed("anomaly", "old_anomaly").join(new.withColumnRenamed("anomaly", "new_anomaly"), ["asset", "ts"], "full")
+    return both.filter(~F.col("old_anomaly").eqNullSafe(F.col("new_anomaly"))).select("asset", "ts", "old_anomaly", "new_anomaly")

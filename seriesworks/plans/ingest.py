@@ -134,3 +134,29 @@ def annotation_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """ANOMALY intervals reaching outside their machine's first and last reading."""
     return labels.annotation_out_of_range(common.intervals(spark, data_dir),
                                           read_table(spark, data_dir, "sensor_readings"))
+
+
+def relabel_with_new_sheet(spark: SparkSession, data_dir: str, previous_dir: str | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Every reading time whose label changes with the latest annotation sheet.
+
+    ``previous_dir`` is the ``out_dir`` of the last relabelling; without one, the old labels are made from the earlier sheets.
+    With ``out_dir`` the labelled readings are written there as they are now.
+    """
+    cut, settings = parse_day_first(DEFAULTS.ingest.cut_off_date), DEFAULTS.ingest
+    sheets, registry = read_table(spark, data_dir, "annotations"), read_table(spark, data_dir, "asset_registry")
+
+    def intervals(rows: DataFrame) -> DataFrame:
+        return ann.current_intervals(rows, registry, settings.asset_timezone, settings.annotation_timezone)
+
+    readings = common.readings(spark, data_dir)
+    new = intervals(sheets)
+    if out_dir:
+        labels.label_readings(readings, new, cut).write.parquet(out_dir)
+    if previous_dir:
+        old = spark.read.parquet(previous_dir).select("asset", "ts", "anomaly").distinct()
+    else:
+        latest = sheets.agg(F.max(ann.sheet_date(F.col("sheet"))).alias("_latest"))
+        earlier = sheets.join(F.broadcast(latest), ann.sheet_date(F.col("sheet")) < F.col("_latest")).drop("_latest")
+        old = labels.reading_labels(readings, intervals(earlier), cut)
+    return labels.label_changes(old, labels.reading_labels(readings, new, cut))

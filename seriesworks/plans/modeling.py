@@ -9,7 +9,7 @@ import os
 from dataclasses import asdict, dataclass, replace
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesworks.config import DEFAULTS, CleanParams, ModelParams
@@ -18,6 +18,7 @@ from seriesworks.operators import iforest
 from seriesworks.operators import linear_ae
 from seriesworks.operators import scores as sc
 from seriesworks.operators import windows as wn
+from seriesworks.operators.clean import split_training_series
 from seriesworks.plans import common
 from seriesworks.plans import features as fj
 from seriesworks.plans import windows as wj
@@ -242,7 +243,8 @@ def threshold_choice(windows: DataFrame, settings: ModelParams = M) -> DataFrame
     return sweep.withColumn("chosen", chosen)
 
 
-def model_threshold_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_threshold_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ModelParams = M,
+                          clean: DataFrame | None = None) -> DataFrame:
     """Train the autoencoder and choose its threshold on the training machines.
 
     Every window's error and truth go to ``window_errors`` in ``out_dir`` (a folder of this run if not given), by partition and
@@ -251,10 +253,11 @@ def model_threshold_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or run_folder(spark)
     features, vocabulary = common.feature_measures(spark, data_dir), fj.vocabulary(spark, data_dir)
-    clean, split = materialize(common.cleaned(spark, data_dir)), fj.manifest(spark, data_dir)
+    clean = clean if clean is not None else materialize(common.cleaned(spark, data_dir))
+    split = fj.manifest(spark, data_dir)
     scalers = materialize(fj.sc.fit_scalers(clean, split))
     series = normal_series(spark, data_dir, fj.sc.apply_scaler(clean, scalers))
-    params = fit_autoencoder(spark, data_dir, series)
+    params = linear_ae.fit(series, len(features), settings.lookback, settings.n_components, seed=settings.seed)
     truth = fj.fe.engineer_features(clean, vocabulary, DEFAULTS.features.min_data_points).select(
         "asset", "ts", F.col("anomaly").alias("truth"))
     errors = linear_ae.reconstruction_error(series, params).select("asset", F.col("end_ts").alias("ts"), F.col("error").alias("score"))
@@ -266,17 +269,86 @@ def model_threshold_table(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     train = spark.read.schema("asset string, ts timestamp_ntz, score double, truth int, partition string").parquet(
         written).filter("partition = 'train'")
-    table = threshold_choice(train)
+    table = threshold_choice(train, settings)
     table.write.parquet(os.path.join(out_dir, "thresholds"))
     table = spark.read.parquet(os.path.join(out_dir, "thresholds"))
     chosen = table.filter("chosen").first()
-    threshold = chosen["threshold"] if chosen else M.threshold
+    threshold = chosen["threshold"] if chosen else settings.threshold
     highest = train.agg(F.max("score")).first()[0]
-    save_model(spark, FleetModel(scalers, params, features, vocabulary, DEFAULTS.clean, M.lookback, threshold, chosen is None,
+    save_model(spark, FleetModel(scalers, params, features, vocabulary, DEFAULTS.clean, settings.lookback, threshold, chosen is None,
                                  highest), out_dir)
     return table
 
 
+def explain_alerts(spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: ModelParams = M) -> DataFrame:
+    """Every alert of the model in ``model_dir`` (trained first without one) with the measures behind it.
+
+    An alert is a run of consecutive hours in which a machine operates and the error reaches the threshold. ``share`` is a
+    measure's part of the squared error; ``actual`` and ``expected`` are mean values in the measure's own unit.
+    """
+    clean = materialize(common.cleaned(spark, data_dir))
+    if not model_dir:
+        model_dir = run_folder(spark)
+        model_threshold_table(spark, data_dir, model_dir, settings, clean)
+    model = load_model(spark, model_dir)
+    scaled = fj.sc.apply_scaler(clean, model.scalers).withColumn("fit", F.lit(False))
+    hours = linear_ae.explain(fleet_series(scaled, model.features), model.params).withColumnRenamed("end_ts", "ts")
+    running = fj.fe.operating_flag(clean).filter("operating = 1").select("asset", "ts")
+    alerts = split_training_series(hours.filter(F.col("error") >= model.threshold).join(running, ["asset", "ts"]))
+
+    names = F.array(*[F.lit(f) for f in model.features])
+    parts = alerts.select("asset", "segment_id", "run_id", "ts", F.explode(F.arrays_zip(
+        names.alias("measure"), F.col("squares").alias("square"), F.col("expected").alias("rebuilt"))).alias("p"))
+    parts = parts.select("asset", "segment_id", "run_id", "ts", "p.*").join(
+        clean.select("asset", "measure", "ts", "value"), ["asset", "measure", "ts"])
+    parts = fj.sc.with_parameters(parts, model.scalers)
+    found = parts.groupBy("asset", "segment_id", "run_id", "measure").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_hours"), F.sum("square").alias("_sum"),
+        F.avg("value").alias("actual"), F.avg(F.col("rebuilt") * F.col("scale") + F.col("center")).alias("expected"))
+    alert = Window.partitionBy("asset", "segment_id", "run_id")
+    share = F.try_divide("_sum", F.sum("_sum").over(alert))
+    rank = F.row_number().over(alert.orderBy(F.desc("_sum"), "measure"))
+    return found.select("asset", "start_ts", "end_ts", "n_hours", "measure", share.alias("share"), rank.alias("rank"), "actual", "expected")
+
+
+def backtest_retraining(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ModelParams = M) -> DataFrame:
+    """How well a model retrained before each month would have served in it, every machine counting as training.
+
+    Months without a window to score or to fit on are left out. With ``out_dir`` each month's model goes to a folder of its
+    name and the table to ``months``.
+    """
+    features = common.feature_measures(spark, data_dir)
+    clean = materialize(common.cleaned(spark, data_dir))
+    machines = clean.select("asset").distinct()
+    vocabulary, everyone = fj.fe.application_vocabulary(machines), machines.withColumn("partition", F.lit("train"))
+    states = materialize(fj.fe.engineer_features(clean, vocabulary, DEFAULTS.features.min_data_points).select(
+        "asset", "ts", "operating", F.col("anomaly").alias("truth")))
+    months, rows = [r.m for r in clean.select(F.trunc("ts", "month").alias("m")).distinct().orderBy("m").collect()], []
+    for month in months[1:]:
+        before = F.col("ts") < F.lit(month)
+        scalers = materialize(fj.sc.fit_scalers(clean.filter(before), everyone))
+        so_far = clean.filter(F.trunc("ts", "month") <= F.lit(month))
+        scaled = fj.sc.apply_scaler(so_far, scalers).withColumn("fit", before & (F.col("anomaly") == 0))
+        series = fleet_series(scaled, features)
+        params = linear_ae.fit(series, len(features), settings.lookback, settings.n_components, seed=settings.seed)
+        errors = linear_ae.reconstruction_error(series, params).select("asset", F.col("end_ts").alias("ts"), F.col("error").alias("score"))
+        windows = materialize(errors.join(states, ["asset", "ts"]))
+        chosen = threshold_choice(windows.filter(before), settings).filter("chosen").first()
+        threshold = chosen["threshold"] if chosen else settings.threshold
+        pred = F.when((F.col("score") >= threshold) & (F.col("operating") != 0), 1).otherwise(0)
+        scored = windows.filter(~before).withColumn("pred", pred).withColumn("month", F.lit(month))
+        for r in ev.pointwise_metrics(scored, ["month"]).collect():
+            rows.append((month, int(params["n"].iloc[0]), r.tp + r.fp + r.fn + r.tn, r.tp + r.fn, threshold, r.recall, r.f1, r.fpr))
+            if out_dir:
+                save_model(spark, FleetModel(scalers, params, features, vocabulary, DEFAULTS.clean, settings.lookback, threshold,
+                                             chosen is None), os.path.join(out_dir, f"{month:%Y-%m}"))
+    table = spark.createDataFrame(rows, "month date, n_fit long, n_windows long, n_positive long, threshold double, "
+                                        "recall double, f1 double, fpr double")
+    if out_dir:
+        table.write.parquet(os.path.join(out_dir, "months"))
+    return table
+
+
 def train_anomaly_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         settings: ModelParams = M) -> DataFrame:
     """Training entry point: scalers, training windows, linear autoencoder, validation threshold, evaluation table.

@@ -517,3 +517,18 @@ SELECT f.asset, f.measure, coalesce(o.scope, g.scope) AS scope, coalesce(o.cente
        width / coalesce(o.scale, g.scale) AS spread
 FROM fresh f LEFT JOIN params o ON o.scope = 'asset' AND o.asset = f.asset AND o.measure = f.measure
 LEFT JOIN params g ON g.scope = 'global' AND g.measure = f.measure""")
+RELABEL_WITH_NEW_SHEET = with_(READINGS_CTE + "," + RECORDS_CTE, """,
+dated AS (SELECT *, strptime(regexp_extract(sheet, '(\\d{8})', 1), '%Y%m%d') AS day FROM recs),
+sides AS (SELECT 'new' AS side, * FROM dated
+          UNION ALL SELECT 'old', * FROM dated WHERE day < (SELECT max(strptime(regexp_extract(sheet, '(\\d{8})', 1), '%Y%m%d')) FROM annotations)),
+cur AS (SELECT * FROM sides QUALIFY row_number() OVER (PARTITION BY side, annotation_id ORDER BY day DESC, sheet DESC, sheet_row DESC) = 1),
+times AS (SELECT DISTINCT asset, ts FROM readings WHERE ts > TIMESTAMP '2021-07-01 00:00:00'),
+lab AS (
+  SELECT s.side, t.asset, t.ts,
+         CASE WHEN count(*) FILTER (WHERE c.kind = 'IGNORE' AND t.ts <= c.end_ts) > 0 THEN NULL
+              ELSE (count(*) FILTER (WHERE c.kind = 'ANOMALY' AND t.ts BETWEEN c.start_ts AND c.end_ts) > 0)::INT END AS anomaly
+  FROM times t CROSS JOIN (VALUES ('old'), ('new')) s(side) LEFT JOIN cur c ON c.side = s.side AND c.asset = t.asset
+  GROUP BY s.side, t.asset, t.ts)
+SELECT o.asset, o.ts, o.anomaly AS old_anomaly, n.anomaly AS new_anomaly
+FROM lab o JOIN lab n ON o.side = 'old' AND n.side = 'new' AND o.asset = n.asset AND o.ts = n.ts
+WHERE o.anomaly IS DISTINCT FROM n.anomaly""")

@@ -1,100 +1,24 @@
 """Continuous ingest of sensor exports into the clean readings table.
 
-Export rows land as parquet files in a landing folder, in the order they are received. A Structured Streaming
-file source picks them up and every micro-batch adds its own partition to two tables under ``table_dir``:
+Export rows land as parquet files in a landing folder, in the order they are received. Structured Streaming adds them to a
+table of received rows, in which rows without a reading time lie apart. Its checkpoint and the sink's own log see to it that
+a restart loses no row and adds none twice, however late rows are.
 
-* ``file_readings`` - one row per (asset, measure, ts, source_file) of the batch: its lowest sheet row.
-* ``quarantine`` - rows without a reading time, kept for inspection.
-
-A batch writes nothing but its own partition (``batch_id``), however late its rows are, and never touches rows of other
-batches. A batch that is interrupted and replayed adds its rows once more; readers count them once, so a restart from the
-checkpoint loses nothing and counts nothing twice.
-
-``read_clean_readings`` merges the batches into the rows that the batch ingest gives. ``compact`` saves the merged file
-rows of all batches so far as a new snapshot, to be run now and then so that readers merge only what came after it. A
-snapshot counts once its number is in ``snapshots_done``, written last. Nothing is ever replaced or removed.
+``read_clean_readings`` gives the clean table as of now. ``save_clean_readings``, run on a schedule, writes it as a new table
+for readers that do not need the latest minutes.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesworks.sources.readings import known_measures, normalised, quarantined
+from seriesworks.sources.readings import ingest_readings
 
 # Column layout of the raw export rows as they land.
 READINGS_SCHEMA = ("asset string, source_file string, measure string, sheet_row int, ts timestamp_ntz, "
                    "value double, received_at timestamp_ntz")
-FILE_KEY = ["asset", "measure", "ts", "source_file"]
-CLEAN_COLUMNS = ["asset", "measure", "ts", "value", "n_sources", "known_measure"]
-
-
-def _path(table_dir: str, name: str) -> str:
-    return f"{table_dir.rstrip('/')}/{name}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def file_level(rows: DataFrame) -> DataFrame:
-    """One row per (asset, measure, ts, source_file): the lowest sheet row and its value."""
-    return (rows.groupBy(*FILE_KEY).agg(F.min(F.struct("sheet_row", "value")).alias("_b"))
-            .select(*FILE_KEY, "_b.sheet_row", "_b.value"))
-
-
-def clean_from_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Clean readings of file-level rows: mean of the files' non-null values and the number of files."""
-    merged = (files.groupBy("asset", "measure", "ts")
-              .agg(F.avg("value").alias("value"), F.count("source_file").cast("int").alias("n_sources")))
-    return known_measures(merged, catalog).select(*CLEAN_COLUMNS)
-
-
-def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Add one micro-batch of raw export rows as its own partition of both tables."""
-    rows = file_level(normalised(batch).select(*FILE_KEY, "sheet_row", "value"))
-    attempt = f"try-{uuid.uuid4().hex}"
-    for name, part in (("quarantine", quarantined(batch)), ("file_readings", rows)):
-        part.write.parquet(_path(table_dir, f"{name}/batch_id={int(batch_id)}/attempt={attempt}"))
-
-
-def _last_snapshot(spark: SparkSession, table_dir: str) -> tuple[int | None, str | None]:
-    """The last batch in the newest complete snapshot, and the snapshot's name."""
-    done = _path(table_dir, "snapshots_done")
-    if not _exists(spark, done):
-        return None, None
-    newest = spark.read.parquet(done).agg(F.max(F.struct("upto", "name")).alias("s")).first()["s"]
-    return newest["upto"], newest["name"]
-
-
-def _file_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """File-level rows of all batches: the newest snapshot and the batches after it."""
-    files = spark.read.parquet(_path(table_dir, "file_readings"))
-    upto, name = _last_snapshot(spark, table_dir)
-    columns = [*FILE_KEY, "sheet_row", "value"]
-    if upto is None:
-        return file_level(files.select(*columns))
-    saved = spark.read.parquet(_path(table_dir, f"snapshots/{name}"))
-    return file_level(saved.select(*columns).unionByName(files.filter(F.col("batch_id") > upto).select(*columns)))
-
-
-def compact(spark: SparkSession, table_dir: str) -> int:
-    """Save the merged file rows of all finished batches as a snapshot; returns the last batch in it.
-
-    To be run while the stream stands still, for example between scheduled runs.
-    """
-    newest = spark.read.parquet(_path(table_dir, "file_readings")).agg(F.max("batch_id")).first()[0]
-    if newest != _last_snapshot(spark, table_dir)[0]:
-        name = f"{newest}-{uuid.uuid4().hex}"
-        _file_rows(spark, table_dir).write.parquet(_path(table_dir, f"snapshots/{name}"))
-        spark.range(1).select(F.lit(newest).cast("long").alias("upto"), F.lit(name).alias("name")).coalesce(
-            1).write.mode("append").parquet(_path(table_dir, "snapshots_done"))
-    return newest
 
 
 def start_readings_stream(spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
@@ -109,23 +33,27 @@ def start_readings_stream(spark: SparkSession, landing: str, table_dir: str, che
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.parquet(landing)
-    writer = (raw.writeStream
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda b, i: write_batch(b, i, table_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    rows = reader.parquet(landing).withColumn("has_time", F.col("ts").isNotNull().cast("int"))
+    writer = (rows.writeStream.format("parquet").partitionBy("has_time")
+              .option("path", table_dir).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
+
+
+def _received(spark: SparkSession, table_dir: str, has_time: int) -> DataFrame:
+    rows = spark.read.schema(f"{READINGS_SCHEMA}, has_time int").parquet(table_dir)
+    return rows.filter(F.col("has_time") == has_time).drop("has_time")
 
 
 def read_clean_readings(spark: SparkSession, table_dir: str, catalog: DataFrame) -> DataFrame:
     """The clean readings, one per (asset, measure, ts), of everything the stream has taken in."""
-    return clean_from_files(_file_rows(spark, table_dir), catalog)
+    return ingest_readings(_received(spark, table_dir, 1), catalog)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows set aside because they have no reading time, with the batch that carried them."""
-    rows = spark.read.parquet(_path(table_dir, "quarantine"))
-    # Of a replayed batch the fullest attempt counts; an interrupted one holds a part of the same rows.
-    fullest = (rows.groupBy("batch_id", "attempt").agg(F.count("*").alias("n"))
-               .groupBy("batch_id").agg(F.max(F.struct("n", "attempt"))["attempt"].alias("attempt")))
-    return rows.join(fullest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    """Rows set aside because they have no reading time."""
+    return _received(spark, table_dir, 0)
+
+
+def save_clean_readings(spark: SparkSession, table_dir: str, catalog: DataFrame, out_dir: str) -> None:
+    """Write the clean readings of everything taken in so far to the new folder ``out_dir``."""
+    read_clean_readings(spark, table_dir, catalog).write.parquet(out_dir)

@@ -72,6 +72,7 @@ JOBS = {
     "threshold_sweep": (evaluation.threshold_sweep, reference_sql.THRESHOLD_SWEEP),
     "best_threshold": (evaluation.best_threshold, reference_sql.BEST_THRESHOLD),
     "precision_recall_curve": (evaluation.precision_recall_curve, reference_sql.PRECISION_RECALL_CURVE),
+    "relabel_with_new_sheet": (ingest.relabel_with_new_sheet, reference_sql.RELABEL_WITH_NEW_SHEET),
     "alert_lead_time": (evaluation.alert_lead_time, reference_sql.ALERT_LEAD_TIME),
     "sensor_drift": (features.sensor_drift, reference_sql.SENSOR_DRIFT),
     "anomaly_spans": (evaluation.anomaly_spans, reference_sql.ANOMALY_SPANS),
