@@ -41,9 +41,12 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ids, and its text as decoded from them."""
+    """Each document's token ids, and its text as decoded from them.
+
+    The ids are saved in between: a task that did both would need two Python workers at a time.
+    """
     tokens = bpe.read_ranks(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, tokens), tokens)
+    decoded = bpe.decode_ids(materialize(bpe.encode_texts(docs, tokens)), tokens)
     return decoded.select("doc_id", F.col("decoded").cast("string").alias("text"), "ids",
                           F.size("ids").cast("long").alias("n_tokens"))
 
