@@ -67,18 +67,15 @@ def forecast_hours(clean: DataFrame, vocabulary: list[str], lookahead: int, drop
 
 def window_set(spark: SparkSession, data_dir: str, mode: str = "train", lookback: int | None = None,
                lookahead: int | None = None) -> DataFrame:
-    """Look-back windows of scaled features for training, evaluation or inference.
+    """Look-back windows of scaled features for training or evaluation.
 
     train: forecast labels (ambiguous tail dropped, anomalous hours dropped), normal operating hours only, series
     re-split into runs of consecutive hours, windows per run. eval: forecast labels kept for every hour, windows
-    over each segment's consecutive kept hours, label of the window's last hour. inference: no labels.
+    over each segment's consecutive kept hours, label of the window's last hour. Scoring new data takes the saved scalers
+    instead (``modeling.machine_scores``).
     """
     k = lookback or M.lookback
     lookahead = M.lookahead if lookahead is None else lookahead
-    if mode == "inference":
-        clean = materialize(common.cleaned_unlabelled(spark, data_dir).withColumn("anomaly", F.lit(0)))
-        scaled = fj.scaled_series(spark, data_dir, clean)
-        return wn.sliding_windows(wn.hour_vectors(scaled), k)
     clean = materialize(common.cleaned(spark, data_dir))
     vocabulary = fj.vocabulary(spark, data_dir)
     scaled = fj.scaled_series(spark, data_dir, clean)
