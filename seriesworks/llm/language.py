@@ -17,29 +17,27 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 LEVEL = 6
 BLOCK = 4096
-SHORT, SLICES = 400, 16
-LEAST = 65_536  # bytes a dictionary has at least
 
 
 def train_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text",
-                       samples: int = 200, sample_chars: int = 2_000) -> dict[str, bytes]:
-    """One dictionary per language: excerpts of up to ``samples`` labelled texts, each ``sample_chars`` long, in lower case.
+                       samples: int = 200) -> dict[str, bytes]:
+    """One dictionary per language: up to ``samples`` of its labelled texts, whole and in lower case.
 
-    Texts are chosen by a hash of their content. Rows without a language, or without a letter, teach nothing. A language
-    with little text has it repeated, so that it takes nothing from what the others learn.
+    Texts are chosen by a hash of their content. Rows without a language, or without a letter, teach nothing. All
+    dictionaries are as long as the longest: the others have their text repeated.
     """
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
     texts = texts.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = texts.select("lang", "draw").distinct().withColumn("rank", rank).filter(F.col("rank") <= samples)
     chosen = (texts.join(F.broadcast(drawn), ["lang", "draw"])
-              .groupBy("lang", "rank").agg(F.min(F.substring("text", 1, sample_chars)).alias("text")))
+              .groupBy("lang", "rank").agg(F.min("text").alias("text")))
     found: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "rank").collect():
         found.setdefault(row.lang, []).append(row.text.lower())
     joined = {lang: "\n".join(texts).encode() + b"\n" for lang, texts in found.items()}
     # Dictionaries of equal size, so that no language wins by having seen more.
-    size = max(LEAST, min(map(len, joined.values()), default=0))
+    size = max(map(len, joined.values()), default=0)
     return {lang: (text * -(-size // len(text)))[:size] for lang, text in joined.items()}
 
 
@@ -53,21 +51,16 @@ def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
 class Identifier:
     def __init__(self, dictionaries: dict[str, bytes]):
         self.languages = sorted(dictionaries)
-        samples = [dictionaries[lang] for lang in self.languages]
-        self.whole = [[_compressor(s)] for s in samples]
-        self.sliced = [[_compressor(s[i * len(s) // SLICES:(i + 1) * len(s) // SLICES]) for i in range(SLICES)]
-                       for s in samples]
+        self.compressors = [_compressor(dictionaries[lang]) for lang in self.languages]
 
     def sizes(self, text: str) -> list[int]:
         """Compressed bytes by language.
 
-        Blocks are compressed apart, as a long text would else become its own dictionary. A text of a few words differs
-        by a byte or two, so it is compressed with each slice of a dictionary and the sizes are added up.
+        Blocks are compressed apart, as a long text would else become its own dictionary.
         """
         data = text.lower().encode()
         blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
-        return [sum(len(c.compress(b)) for c in compressors for b in blocks)
-                for compressors in (self.sliced if len(data) < SHORT else self.whole)]
+        return [sum(len(compressor.compress(b)) for b in blocks) for compressor in self.compressors]
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",
