@@ -53,11 +53,15 @@ class ByteNetwork:
 
     def pool(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each chunk and filter the strongest answer, at least 0, and the block at which it was given."""
-        blocks = self.letters[chunks].reshape(len(chunks), CHUNK // BLOCK, -1)
-        answers = blocks[:, :-1] @ self.filters[0]
-        answers += blocks[:, 1:] @ self.filters[1]
-        at = answers.argmax(axis=1)
-        best = np.take_along_axis(answers, at[:, None], axis=1)[:, 0] + self.offsets
+        best = np.empty((len(chunks), len(self.weights)), np.float32)
+        at = np.empty(best.shape, np.int64)
+        for start in range(0, len(chunks), BATCH):
+            part = slice(start, start + BATCH)
+            blocks = self.letters[chunks[part]].reshape(-1, CHUNK // BLOCK, BLOCK * self.letters.shape[1])
+            answers = blocks[:, :-1] @ self.filters[0]
+            answers += blocks[:, 1:] @ self.filters[1]
+            at[part] = answers.argmax(axis=1)
+            best[part] = np.take_along_axis(answers, at[part][:, None], axis=1)[:, 0] + self.offsets
         return np.maximum(best, 0), at
 
     def score(self, texts: list[bytes]) -> np.ndarray:
@@ -109,7 +113,7 @@ def _gradients(net: ByteNetwork, chunks: np.ndarray, owners: np.ndarray, labels:
 
 
 def fit(texts: list[bytes], labels: list[int], epochs: int = 12, batch: int = 32, seed: int = 5) -> ByteNetwork:
-    """Train with Adam on short texts. Without any example the network answers one half everywhere."""
+    """Train with Adam on whole texts. Without any example the network answers one half everywhere."""
     rng = np.random.default_rng(seed)
     net = ByteNetwork.start(rng)
     net.letters[PAD] = 0
@@ -135,21 +139,18 @@ def fit(texts: list[bytes], labels: list[int], epochs: int = 12, batch: int = 32
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-          examples: int = 4_000, excerpt: int = 3_000) -> ByteNetwork:
-    """Fit the network on at most ``examples`` labelled rows, drawn by a hash of their id.
+          examples: int = 4_000) -> ByteNetwork:
+    """Fit the network on the whole texts of at most ``examples`` labelled rows, drawn by a hash of their id.
 
-    Of each text, a stretch of at most ``excerpt`` characters from a place drawn likewise is used. Rows without a label
-    or without text teach nothing.
+    Rows without a label or without text teach nothing; a repeated row counts as often as it is there.
     """
     draw = F.xxhash64(id_col, F.lit("example"))
     chosen = (labels.select(id_col, F.col(label_col).alias("label")).dropna().distinct()
               .orderBy(draw, id_col, "label").limit(examples))
-    text = F.col(text_col)
-    start = F.pmod(draw, F.greatest(F.char_length(text) - excerpt, F.lit(1))) + 1
-    rows = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).filter(text.isNotNull())
-            .select(id_col, "label", F.substring(text, start.cast("int"), F.lit(excerpt)).alias("excerpt")))
-    found = sorted(rows.collect(), key=lambda r: (r[id_col], r["label"], r["excerpt"]))
-    return fit([r["excerpt"].encode() for r in found], [int(r["label"]) for r in found])
+    rows = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+            .filter("text IS NOT NULL"))
+    found = sorted(rows.collect(), key=lambda r: (r[id_col], r["label"], r["text"]))
+    return fit([r["text"].encode() for r in found], [int(r["label"]) for r in found])
 
 
 def score_texts(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
