@@ -8,7 +8,9 @@ listed host, and pages are judged in a map without a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ BLOCKED_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets
 BLOCKED_DOMAINS = [f"{site}.example.{top}" for site in BLOCKED_SITES for top in ("com", "net", "org")]
 
 HASHES = 5
+BITS_PER_KEY = 10
 
 
 def host_of(url: Column) -> Column:
@@ -59,7 +62,7 @@ def _positions(key: Column, level: int, bits: int) -> list[Column]:
 class BloomCascade:
     """Exact membership of ``keys`` in a listed set, for every key that was given when it was built."""
 
-    def __init__(self, universe: DataFrame, bits_per_key: int = 10, max_bits: int = 1 << 30):
+    def __init__(self, universe: DataFrame, bits_per_key: int = BITS_PER_KEY, max_bits: int = 1 << 30):
         """``universe`` holds distinct keys in ``key`` and a boolean ``listed``.
 
         The filters are sent to every task, so their size is checked: more than ``max_bits`` in one of them is an error.
@@ -117,16 +120,41 @@ def host_universe(hosts: DataFrame, domains: DataFrame) -> DataFrame:
         "key", F.coalesce("hit", F.lit(False)).alias("listed"))
 
 
+def filter_count(universe: DataFrame, max_bits: int) -> int:
+    """Over how many cascades to spread the hosts, so that no filter is longer than ``max_bits``.
+
+    A first filter holds the listed hosts; a second one holds the hosts it lets through by mistake, under 1 in 50. Hosts
+    are dealt by hash, so filters are planned half full.
+    """
+    listed, others = universe.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first()
+    return max(1, math.ceil(2 * BITS_PER_KEY * max(listed, others / 50) / max_bits))
+
+
 def judge_urls(pages: DataFrame, domains: DataFrame, url_col: str = "url",
-               rules: Sequence[tuple[str, str, str]] = tuple(RULES)) -> DataFrame:
+               rules: Sequence[tuple[str, str, str]] = tuple(RULES), max_bits: int = 1 << 30) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     The longest fitting rule decides; without one, a host is blocked if it or a parent is in ``domains``. A null URL or
     one without ``://`` has an empty host and path and is allowed. Columns of these names in ``pages`` are replaced.
+
+    Every task receives the filters it needs, each of at most ``max_bits``. Hosts too many for that are dealt into shares,
+    and the pages of each share are judged in a pass of their own.
     """
     url = F.col(url_col)
     pages = pages.withColumns({"host": host_of(url), "path": path_of(url)})
-    cascade = BloomCascade(materialize(host_universe(pages.select("host"), domains)))
+    universe = materialize(host_universe(pages.select("host"), domains))
     found = matching_rule(F.col("host"), F.col("path"), rules)
-    blocked = F.when(cascade.contains(F.col("host")), "block").otherwise("allow")
-    return pages.withColumns({"rule": found["rule"], "verdict": F.coalesce(found["verdict"], blocked)})
+
+    def judged(some: DataFrame, hosts: DataFrame) -> DataFrame:
+        blocked = F.when(BloomCascade(hosts, max_bits=max_bits).contains(F.col("host")), "block").otherwise("allow")
+        return some.withColumns({"rule": found["rule"], "verdict": F.coalesce(found["verdict"], blocked)})
+
+    shares = filter_count(universe, max_bits)
+    if shares == 1:
+        return judged(pages, universe)
+
+    def share(host: str) -> Column:
+        return F.pmod(F.xxhash64(host, F.lit("share")), F.lit(shares))
+
+    return reduce(DataFrame.union, [materialize(judged(pages.filter(share("host") == i), universe.filter(share("key") == i)))
+                                    for i in range(shares)])

@@ -143,6 +143,17 @@ def test_pages_are_judged_by_a_given_block_list(spark, tmp_path):
         assert [r.verdict for r in rows] == want
 
 
+def test_a_block_list_too_long_for_one_filter(spark):
+    pages = spark.range(300).selectExpr("concat('http://host', id, '.net/') AS url").union(spark.createDataFrame([(None,)], "url string"))
+    domains = spark.range(0, 300, 3).selectExpr("concat('host', id, '.net') AS d")
+    with pytest.raises(ValueError, match="max_bits"):
+        url_filter.BloomCascade(url_filter.host_universe(domains, domains), max_bits=960)
+    judged = url_filter.judge_urls(pages, domains, max_bits=960).collect()
+    assert len(judged) == 301
+    blocked = {r.host for r in judged if r.verdict == "block"}
+    assert blocked == {f"host{i}.net" for i in range(0, 300, 3)}
+
+
 def test_the_cascade_is_exact_over_its_universe(spark):
     keys = spark.range(4000).selectExpr("concat('host', id) AS key", "id % 7 = 0 AS listed")
     cascade = url_filter.BloomCascade(keys, bits_per_key=3)
