@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesworks.llm import bpe, decontaminate, jaccard_join, language, line_dedup
+from seriesworks.llm.common import whole_text
 from seriesworks.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is clear; texts without letters and undecided ones go."""
-    found = language.identify(docs, language.train_dictionaries(docs))
-    return found.filter("NOT rejected").select(*docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    found = language.identify(docs.select("text", others), language.train_dictionaries(docs)).filter("NOT rejected")
+    return found.select(*["text" if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,9 +37,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no ten-word window of a benchmark item."""
+    """Documents that hold no ten-word window of a benchmark item. Of rows that share an id, or have none, only leaks go."""
     leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).filter("n_hit > 0")
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash"))
+    same = docs["doc_id"].eqNullSafe(leaks["leak_id"]) & (F.xxhash64(whole_text("text")) == leaks["leak_hash"])
+    return docs.join(leaks, same, "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -215,3 +215,16 @@ def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     out = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(out) == set(range(12))
     assert all(out[i].text == rows[i][1] and out[i].n_tokens == len(out[i].ids) for i in range(12))
+
+
+def test_stages_take_rows_apart_and_keep_clashing_columns(spark, tmp_path):
+    # Invented documents: a leak and a clean text under one id, and both again without an id.
+    leak, clean = "so the cat and the dog went to the house with their friends", "it was raining there and nobody went out"
+    spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, text, "en", f"{i}", 7) for i in (1, None) for text in (leak, clean)] + [(2, None, None, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, found string, score int")
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.filter("text IS NULL OR text LIKE 'it%'").collect()))
+    assert sorted(map(str, corpus_pipeline.known_language(spark, docs, "").collect())) == sorted(
+        map(str, docs.filter("text IS NOT NULL").collect()))
