@@ -11,6 +11,7 @@ from seriesworks.operators import scores as sc
 from seriesworks.plans import common, ingest, scoring
 from seriesworks.plans.scoring import latest, with_partition
 from seriesworks.session import materialize
+from seriesworks.sources.tables import save_report
 
 M = DEFAULTS.model
 
@@ -51,9 +52,9 @@ def overlap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.overlap_metrics(saved_hours(spark, data_dir))
 
 
-def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pointwise and overlap metrics per partition and machine."""
-    return ev.evaluation_table(partition_hours(spark, data_dir))
+def evaluate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pointwise and overlap metrics per partition and machine; with ``out_dir`` they are written there, to ``evaluation``."""
+    return save_report(ev.evaluation_table(partition_hours(spark, data_dir)), out_dir, "evaluation")
 
 
 def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from seriesworks.operators import features as fe
 from seriesworks.operators import scale as sc
 from seriesworks.operators import split as sp
 from seriesworks.plans import common
-from seriesworks.session import materialize
-from seriesworks.sources.tables import read_table
+from seriesworks.session import materialize, run_folder
+from seriesworks.sources.tables import read_table, save_by_machine
 
 W = DEFAULTS.features.statistical_window
 SCALED = ["asset", "segment_id", "measure", "ts", "scaled"]
@@ -108,6 +109,20 @@ def statistical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("asset", "segment_id", "measure", "ts", "scaled", "rolling_median_diff", "rolling_iqr_diff")
 
 
+def stored_statistical_features(spark: SparkSession, data_dir: str, table: str | None = None,
+                                folder: str | None = None) -> DataFrame:
+    """Store the cleaned, scaled series by machine, and compute the rolling features from there without moving a row.
+
+    ``table`` and ``folder`` name the new table and its place, for further jobs over the same series; without them, they
+    are this run's own.
+    """
+    table = table or f"series_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = save_by_machine(scaled_series(spark, data_dir), table, folder or f"{run_folder(spark)}/series", buckets)
+    d = fe.statistical_features(stored, W)
+    return d.select("asset", "segment_id", "measure", "ts", "scaled", "rolling_median_diff", "rolling_iqr_diff")
+
+
 # Scaling parameters are saved at this time; readings from then on can have drifted.
 TRAINED = dt.datetime(2022, 1, 1)
 

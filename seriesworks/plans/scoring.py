@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesworks.config import DEFAULTS
 from seriesworks.operators import scores as sc
-from seriesworks.sources.tables import read_table
+from seriesworks.sources.tables import read_table, save_report
 
 THRESHOLD = DEFAULTS.model.threshold
 
@@ -29,12 +29,15 @@ def floor_non_operating(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.floor_non_operating(read_table(spark, data_dir, "model_scores"), THRESHOLD)
 
 
-def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.daily_report(latest(spark, data_dir), THRESHOLD)
+def daily_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predictions by machine and day; with ``out_dir`` they are written there, to ``daily_report``."""
+    return save_report(sc.daily_report(latest(spark, data_dir), THRESHOLD), out_dir, "daily_report")
 
 
-def inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.inference_report(latest(spark, data_dir), THRESHOLD, DEFAULTS.model.lookahead)
+def inference_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predictions by machine and hour; with ``out_dir`` they are written there, to ``inference_report``."""
+    report = sc.inference_report(latest(spark, data_dir), THRESHOLD, DEFAULTS.model.lookahead)
+    return save_report(report, out_dir, "inference_report")
 
 
 def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from seriesworks.operators import linear_ae, windows
-from seriesworks.plans import common, modeling, processed
+from seriesworks.plans import common, evaluation, features, modeling, processed, scoring
 from table_rows import data_root
 
 T = dt.datetime(2021, 8, 1)
@@ -100,3 +100,23 @@ def test_statistics_stand_behind_the_values(spark):
     assert row["measures"] == ["b", "x", "b_rolling_median_diff", "x_rolling_median_diff", "b_rolling_iqr_diff",
                                "x_rolling_iqr_diff"]
     assert row["vector"] == [4.0, 1.0, 5.0, 2.0, 6.0, None]
+
+
+def test_features_of_series_stored_by_machine_move_no_rows(spark, data_dir, tmp_path, capsys):
+    spark.sql("DROP TABLE IF EXISTS series_by_machine")
+    found = features.stored_statistical_features(spark, data_dir, "series_by_machine", f"{tmp_path}/series")
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    columns = ["asset", "segment_id", "measure", "ts"]
+    wanted = features.statistical_features(spark, data_dir)
+    assert found.count() == wanted.count() > 0
+    both = found.join(wanted.withColumnsRenamed({c: f"{c}_wanted" for c in wanted.columns if c not in columns}), columns)
+    same = " AND ".join(f"abs({c} - {c}_wanted) < 1e-9" for c in ("scaled", "rolling_median_diff", "rolling_iqr_diff"))
+    assert both.filter(same).count() == wanted.filter("rolling_median_diff IS NOT NULL AND rolling_iqr_diff IS NOT NULL").count()
+
+
+@pytest.mark.parametrize("job, name", [(scoring.daily_report, "daily_report"), (scoring.inference_report, "inference_report"),
+                                       (evaluation.evaluate_scores, "evaluation")])
+def test_reports_are_written_as_returned(spark, data_dir, tmp_path, job, name):
+    returned = job(spark, data_dir, str(tmp_path))
+    assert rows(returned) == rows(spark.read.parquet(f"{tmp_path}/{name}")) == rows(job(spark, data_dir))
