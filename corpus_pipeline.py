@@ -30,29 +30,39 @@ def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return kept.select(*[values.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c in values or c != "text"])
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the rows in ``found``, which names them by ``doc_id`` and ``text_hash``; null ids match each other."""
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(whole_text("text")) == found["found_hash"])
+    return docs.join(found, same, "left_anti")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id from each group linked by 80 % of their five-word shingles."""
+    """The document of smallest id from each group linked by 80 % of their five-word shingles.
+
+    Documents without an id stay, and so do rows that share the smallest id of their group.
+    """
     groups = jaccard_join.similar_groups(docs, width=5, percent=80)
-    return docs.join(groups.filter("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, groups.filter("component_id != doc_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no ten-word window of a benchmark item. Of rows that share an id, or have none, only leaks go."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).filter("n_hit > 0")
-    leaks = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash"))
-    same = docs["doc_id"].eqNullSafe(leaks["leak_id"]) & (F.xxhash64(whole_text("text")) == leaks["leak_hash"])
-    return docs.join(leaks, same, "left_anti")
+    return _without(docs, decontaminate.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).filter("n_hit > 0"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ids, and its text as decoded from them.
+    """Each document with its token ids, and its text as decoded from them.
 
-    The ids are saved in between: a task that did both would need two Python workers at a time.
+    ``ids`` and ``n_tokens`` take the place of columns that have these names already. The ids are saved in between: a task
+    that did both would need two Python workers at a time.
     """
     tokens = bpe.read_ranks(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_ids(materialize(bpe.encode_texts(docs, tokens)), tokens)
-    return decoded.select("doc_id", F.col("decoded").cast("string").alias("text"), "ids",
-                          F.size("ids").cast("long").alias("n_tokens"))
+    kept = [c for c in docs.columns if c not in ("ids", "n_tokens")]
+    others = F.struct(*[F.col(f"`{c}`") for c in kept if c != "text"]).alias("row")
+    decoded = bpe.decode_ids(materialize(bpe.encode_texts(docs.select("text", others), tokens, id_col="row")), tokens)
+    columns = [F.col("decoded").cast("string").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in kept]
+    return decoded.select(*columns, "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [

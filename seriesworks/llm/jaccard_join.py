@@ -7,7 +7,8 @@ coarse to fine:
 2. Sets that share nothing are all at distance 1, where no pivot can part them. Random orders of the shingles do: the
    first shingles of a set under a few orders name its cell, and members of one cell, directly or through others, form
    a region. A pair at the threshold shares none of its cells with a chance of one in a billion.
-3. A region too large for one task is divided among pivots. A member goes to its nearest pivot and to every other one
+3. From a region too large for one task, members go that hold too many shingles alone to be close to any other one:
+   documents that share a template and little else. What is left and still too large is divided among pivots. A member goes to its nearest pivot and to every other one
    less than twice the threshold further away, so each close pair meets in some part; parts are divided again. Where
    the parts overlap too much to save work, as among near copies, the region is joined in pairs of blocks.
 4. Inside a region members are sorted by distance to a pivot, and each is compared exactly with those whose distance
@@ -55,6 +56,11 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def set_key(shingles: np.ndarray) -> int:
+    """A signed 64-bit hash of the whole set."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
+
+
 @dataclass(frozen=True)
 class Closeness:
     """Two sets are close when 100 * intersection >= percent * union."""
@@ -103,25 +109,28 @@ def _describe(texts: DataFrame, width: int, closeness: Closeness) -> DataFrame:
                 sets = [shingle_set(text, width) for text in part.column("text").to_pylist()]
                 names = [cell_names(s, orders, cells) if len(s) else np.empty(0, np.int64) for s in sets]
                 ends = np.cumsum([0, *map(len, names)], dtype=np.int32)
-                keys = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+                keys = np.array([set_key(s) for s in sets], np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys),
+                    [part.column("id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(names)))],
-                    ["id", "n_shingles", "set_key", "cells"])
+                    ["id", "text_hash", "n_shingles", "set_key", "cells"])
 
-    return texts.mapInArrow(run, "id long, n_shingles long, set_key long, cells array<long>")
+    return texts.mapInArrow(run, "id long, text_hash long, n_shingles long, set_key long, cells array<long>")
 
 
 def _with_sets(texts: DataFrame, width: int) -> DataFrame:
+    """The shingles of each text. From here on a member's ``id`` is the key of its set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.iloc[at:at + 512]
                 sets = [shingle_set(text, width) for text in part["text"]]
-                yield pd.DataFrame({"id": part["id"], "region": part["region"], "size": [len(s) for s in sets],
-                                    "shingles": [s.tobytes() for s in sets]})
+                rows = pd.DataFrame({"id": part["set_key"], "region": part["region"], "size": [len(s) for s in sets],
+                                     "shingles": [s.tobytes() for s in sets]})
+                # Another text of the same document has another set.
+                yield rows[part["set_key"] == [set_key(s) for s in sets]]
 
-    return texts.select("id", "region", "text").mapInPandas(run, "id long, region long, size long, shingles binary")
+    return texts.select("set_key", "region", "text").mapInPandas(run, "id long, region long, size long, shingles binary")
 
 
 def similarity_to(pivot: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
@@ -174,6 +183,27 @@ def _oversized(members: DataFrame, most: int, most_shingles: int) -> tuple[DataF
     return members.join(big, "region", "left_anti"), members.join(big, "region")
 
 
+def _with_company(members: DataFrame, closeness: Closeness) -> DataFrame:
+    """Members that could be close to another one of their region, going by the shingles that no other one holds.
+
+    Close sets share at least the threshold's part of either, so a member with fewer shared shingles has no links here.
+    """
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 64):
+                part = batch.iloc[at:at + 64]
+                sizes = part["shingles"].str.len() // 8
+                yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), sizes), "region": np.repeat(part["region"].to_numpy(), sizes),
+                                    "shingle": np.frombuffer(b"".join(part["shingles"]), np.int64)})
+
+    holders = members.select("id", "region", "shingles").mapInPandas(spread, "id long, region long, shingle long").groupBy(
+        "region", "shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+    alone = holders.filter("holders = 1").groupBy("region", "id").agg(F.count("*").alias("alone"))
+    shared = F.col("size") - F.coalesce("alone", F.lit(0))
+    return members.join(alone, ["region", "id"], "left").filter(100 * shared >= closeness.percent * F.col("size")).select(
+        "id", "region", "size", "shingles")
+
+
 def _divide(members: DataFrame, closeness: Closeness, level: int, pivots: int) -> DataFrame:
     """The Voronoi ``part`` of each member among ``pivots`` members of its region; border members have several.
 
@@ -215,29 +245,31 @@ def _pair_blocks(members: DataFrame) -> DataFrame:
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90,
                    most: int = 4_000, most_shingles: int = 8_000_000, pivots: int = 16) -> DataFrame:
-    """``id_col``, ``n_shingles`` and ``component_id`` for every row with an id, which must be a long.
+    """``id_col``, ``n_shingles``, ``component_id`` and ``text_hash`` for every row; ids must be longs.
 
     Two documents are linked when their shingle sets have a similarity of ``percent`` or more; ``component_id`` is the
     smallest id that links lead to, a document's own if there are none. Null and empty texts have no shingles and no
-    links. Rows with a null id are their own component (null). Repeated ids get a row each. ``most`` and
-    ``most_shingles`` say how large a region one task joins; they do not change the result.
+    links. Rows with a null id are their own component (null). Repeated ids get a row each, and each of their texts has
+    its own links; ``text_hash`` tells them apart. ``most`` and ``most_shingles`` say how large a region one task joins;
+    they do not change the result.
     """
     closeness = Closeness(percent)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
+    text = whole_text(text_col)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     described = materialize(_describe(texts, width, closeness))
     full = described.filter("n_shingles > 0 AND id IS NOT NULL")
-    members = materialize(full.groupBy("set_key").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    members = materialize(full.groupBy("set_key").agg(F.min("id").alias("id")))
 
     # One member for each set meets the others in the cells.
-    named = (full.join(members.select(F.col("first").alias("id"), "set_key"), ["id", "set_key"], "left_semi")
-             .select("id", F.explode("cells").alias("cell")))
-    heads = named.groupBy("cell").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head != last")
-    stars = named.join(heads, "cell").filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b"))
-    regions = materialize(connected_components(stars).select(F.col("node").alias("id"), F.col("component").alias("region")))
+    named = full.join(members, ["id", "set_key"], "left_semi").select("set_key", F.explode("cells").alias("cell"))
+    heads = named.groupBy("cell").agg(F.min("set_key").alias("head"), F.max("set_key").alias("last")).filter("head != last")
+    stars = named.join(heads, "cell").filter("set_key != head").select(F.col("set_key").alias("a"), F.col("head").alias("b"))
+    regions = connected_components(stars).select(F.col("node").alias("set_key"), F.col("component").alias("region"))
+    regions = materialize(regions.join(members, "set_key"))
 
     small = regions.count() <= 1_000_000
     wanted = texts.join(F.broadcast(regions) if small else regions, "id")
-    todo = materialize(_with_sets(wanted, width).dropDuplicates(["id", "region"]))
+    todo = materialize(_with_sets(wanted, width).dropDuplicates(["id"]))
 
     def join(part: pd.DataFrame) -> pd.DataFrame:
         return join_region(part, closeness)
@@ -246,6 +278,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = [ready]
     level = 0
     while not big.isEmpty():
+        ready, big = _oversized(materialize(_with_company(big, closeness)), most, most_shingles)
+        links.append(ready)
+        if big.isEmpty():
+            break
         parts = materialize(_divide(big, closeness, level, pivots))
         loads = parts.groupBy("region", "part").agg(_load(most, most_shingles).alias("share"), F.max("load").alias("load"))
         # Work grows with the square of the load. Parts that do not halve it overlap too much to be worth their copies.
@@ -264,8 +300,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if level:
         rooted = connected_components(rooted.select(F.col("id").alias("a"), F.col("root").alias("b"))).select(
             F.col("node").alias("id"), F.col("component").alias("root"))
-    groups = members.join(rooted.withColumnRenamed("id", "first"), "first", "left").select(
-        "set_key", F.coalesce("root", "first").alias("component"))
-    return described.select("id", "n_shingles", "set_key").join(groups, "set_key", "left").select(
+    rooted = materialize(rooted.withColumnRenamed("id", "set_key"))
+    grouped = members.join(rooted, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    smallest = grouped.groupBy("root").agg(F.min("id").alias("component"))
+    groups = grouped.join(smallest, "root").select("set_key", "component")
+    return described.select("id", "n_shingles", "set_key", "text_hash").join(groups, "set_key", "left").select(
         F.col("id").alias(id_col), "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"), "text_hash")

@@ -103,7 +103,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 90 % of their three-word shingles."""
-    return jaccard_join.similar_groups(_table(spark, data_dir, "documents"))
+    groups = jaccard_join.similar_groups(_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def linked_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

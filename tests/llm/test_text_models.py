@@ -108,6 +108,37 @@ def test_similar_groups_equal_all_pairs(spark, most, most_shingles):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == groups_by_hand(texts, 3, 80)
 
 
+def test_documents_that_share_a_template_are_not_compared_in_parts(spark, monkeypatch):
+    draw = random.Random(4)
+    # Invented documents: any two are 40 % alike, as they share a template; every tenth has a near copy.
+    template = [f"t{i}" for i in range(58)]
+    texts = [" ".join(template + [f"w{draw.randrange(10**6)}" for _ in range(42)]) for _ in range(300)]
+    texts += [f"{text} again" for text in texts[::10]]
+    loads = []
+    oversized = jaccard_join._oversized
+
+    def watched(members, *limits):
+        ready, big = oversized(members, *limits)
+        loads.append((members.count(), big.count()))
+        return ready, big
+
+    monkeypatch.setattr(jaccard_join, "_oversized", watched)
+    found = jaccard_join.similar_groups(table(spark, texts), percent=80, most=100).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == groups_by_hand(texts, 3, 80)
+    # The template draws most of them into one region. Only those with a near copy stay there, and one task joins them.
+    assert len(loads) == 2 and loads[0][1] > 200 and loads[1][0] <= 60 and loads[1][1] == 0
+
+
+def test_texts_under_one_id_keep_their_own_links(spark):
+    texts = {"a": "one two three four five six seven", "b": "red green blue white black grey pink"}
+    rows = spark.createDataFrame([(5, texts["a"]), (5, texts["b"]), (3, texts["a"]), (9, texts["b"] + " "), (None, texts["a"])],
+                                 "doc_id long, text string")
+    found = jaccard_join.similar_groups(rows)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect() if r.doc_id) == [(3, 3), (5, 3), (5, 5), (9, 5)]
+    kept = corpus_pipeline.one_of_each_group(spark, rows, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts["a"]), (3, texts["a"]), (5, texts["b"])]
+
+
 def test_similar_groups_of_odd_tables(spark):
     assert jaccard_join.similar_groups(table(spark, [])).count() == 0
     rows = spark.createDataFrame([(None, "a b c d"), (7, "a b c d"), (5, "a b c d"), (5, "a b c d")], "doc_id long, text string")
@@ -215,6 +246,7 @@ def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     out = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(out) == set(range(12))
     assert all(out[i].text == rows[i][1] and out[i].n_tokens == len(out[i].ids) for i in range(12))
+    assert all((out[i].lang, out[i].source) == (rows[i][2], "s") for i in range(12))
 
 
 def test_stages_take_rows_apart_and_keep_clashing_columns(spark, tmp_path):
