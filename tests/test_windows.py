@@ -42,3 +42,15 @@ def test_forest_scores_up_to_the_threshold_become_zero(spark):
     scored = spark.createDataFrame([(0.4,), (0.5,), (0.6,)], "score double")
     assert [r.score for r in iforest.floor_score(scored, 0.5).collect()] == [0.0, 0.0, 0.6]
     assert [r.score for r in iforest.floor_score(scored, None).collect()] == [0.4, 0.5, 0.6]
+
+
+def test_evaluation_windows_take_the_label_of_their_last_hour_without_being_moved(spark, capsys):
+    data_dir, lookback, ahead = os.path.join(data_root(), "sf0.001"), 8, 3
+    found = jobs.window_set(spark, data_dir, "eval", lookback, ahead)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out.split("Window [")[0]
+    clean = materialize(common.cleaned(spark, data_dir))
+    hours = jobs.forecast_hours(clean, features.vocabulary(spark, data_dir), ahead, drop_anomalous=False)
+    labels = {(r.asset, r.segment_id, r.ts): r.forecast for r in hours.collect()}
+    got = found.collect()
+    assert got and all(r.forecast == labels[r.asset, r.segment_id, r.end_ts] for r in got)
