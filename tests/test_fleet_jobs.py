@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seriesworks import session
 from seriesworks.operators import split
-from seriesworks.plans import features, ingest, modeling, profiles
+from seriesworks.plans import common, features, ingest, modeling, profiles
+from seriesworks.sources.tables import read_table
 from table_rows import data_root
 
 
@@ -117,3 +119,15 @@ def test_threshold_table_follows_from_the_written_errors(spark, tmp_path):
     assert saved.threshold == (chosen[0] if chosen else 0.5) and saved.train_max_error == windows["score"].max()
     assert windows["truth"].notna().all() and windows.groupby(["asset", "ts"]).size().max() == 1
     assert spark.read.parquet(f"{tmp_path}/thresholds").filter(F.col("recall") < 0.4).isEmpty()
+
+
+def test_large_tables_are_cleaned_in_more_partitions(spark, data_dir, monkeypatch):
+    usual = common.cleaned(spark, data_dir)
+    assert usual.rdd.getNumPartitions() == 8
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    expected = -(-read_table(spark, data_dir, "sensor_readings").count() // 100)
+    for cleaned in (common.cleaned(spark, data_dir), common.cleaned_unlabelled(spark, data_dir)):
+        assert cleaned.rdd.getNumPartitions() == expected > 8
+    # Sums add up in another order, so the last digits differ.
+    cut, usual = (d.withColumn("value", F.round("value", 6)).collect() for d in (common.cleaned(spark, data_dir), usual))
+    assert Counter(cut) == Counter(usual)
