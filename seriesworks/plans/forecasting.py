@@ -46,8 +46,8 @@ def fit_forecast_model(spark: SparkSession, data_dir: str, clean: DataFrame, hou
     series = modeling.model_series(scaled, features, window, settings.lookback)
     width = len(features) * (1 + len(wn.STATISTICS))
     params = linear_ae.fit(series, width, settings.lookback, settings.n_components, seed=settings.seed)
-    errors = linear_ae.reconstruction_error(series, params).select(*wn.SEGMENT, F.col("end_ts").alias("ts"),
-                                                                   F.col("error").alias("score"))
+    errors = linear_ae.reconstruction_error(series, params, whole=False).select(
+        *wn.SEGMENT, F.col("end_ts").alias("ts"), F.col("error").alias("score"))
     scored = materialize(errors.join(hours.withColumnRenamed("forecast", "truth"), [*wn.SEGMENT, "ts"]))
 
     sweep = ev.threshold_sweep(scored.filter("partition = 'train'"), settings.terminating_recall)

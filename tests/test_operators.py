@@ -245,6 +245,24 @@ def test_linear_autoencoder_matches_exact_eigenvectors(spark):
     assert np.allclose(np.abs(codes), np.abs(centred @ top), atol=1e-5)
 
 
+def test_window_products_do_not_form_the_windows():
+    """A series with a gap, longer than a stretch: sums and products over its windows as if each were written out."""
+    rng = np.random.default_rng(7)
+    width, lookback, n = 3, 5, 60
+    x, fit, block = rng.normal(size=(n, width)), rng.random(n) < 0.7, rng.normal(size=(width * lookback, 2))
+    x[20, 1] = np.nan
+    ends = [t for t in range(lookback - 1, n) if fit[t] and not np.isnan(x[t - lookback + 1:t + 1]).any()]
+    windows = np.array([x[t - lookback + 1:t + 1].ravel() for t in ends])
+    total = 0
+    for stretches, starts in linear_ae._stretches([(x.ravel(), fit), (x[:lookback - 1].ravel(), fit)], width, lookback):
+        assert starts.sum() == len(ends) and stretches.size < 2 * x.size
+        turned = np.fft.rfft(stretches, axis=1).transpose(1, 0, 2)
+        products = linear_ae.window_products(turned, block, lookback)
+        assert np.allclose(products[starts > 0], windows @ block)
+        total += linear_ae.window_sums(turned, products * starts[:, :, None], lookback)
+    assert np.allclose(total, windows.T @ windows @ block)
+
+
 def test_cut_off_does_not_move_with_the_local_time_zone(spark, monkeypatch):
     rows = [(dt.datetime(2021, 6, 30, 20), "before"), (dt.datetime(2021, 7, 1), "at"), (dt.datetime(2021, 7, 1, 1), "after")]
     readings = spark.createDataFrame([(str(t), name) for t, name in rows], "ts string, name string").select(
