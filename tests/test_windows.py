@@ -5,16 +5,25 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
+from seriesworks import session
 from seriesworks.operators import iforest, windows
 from seriesworks.plans import common, features
 from seriesworks.plans import windows as jobs
 from seriesworks.session import materialize
+from seriesworks.sources.tables import read_table
 from table_rows import data_root
 
 T = dt.datetime(2021, 8, 1)
 HOUR = dt.timedelta(hours=1)
 
 
+@pytest.fixture(scope="module")
+def data_dir():
+    return os.path.join(data_root(), "sf0.001")
+
+
 def test_scores_belong_to_the_last_hour_of_their_window(spark):
     hours = spark.createDataFrame([("a", 0, T + i * HOUR) for i in range(4)], "asset string, segment_id int, ts timestamp_ntz")
     found = spark.createDataFrame([("a", 0, T + 2 * HOUR, 0.5), ("a", 0, T + 3 * HOUR, 0.7), ("b", 0, T, 1.0)],
@@ -54,3 +63,9 @@ def test_evaluation_windows_take_the_label_of_their_last_hour_without_being_move
     labels = {(r.asset, r.segment_id, r.ts): r.forecast for r in hours.collect()}
     got = found.collect()
     assert got and all(r.forecast == labels[r.asset, r.segment_id, r.end_ts] for r in got)
+
+
+def test_rolling_statistics_take_few_machines_a_task(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    parts = -(-read_table(spark, data_dir, "sensor_readings").count() // 100)
+    assert features.rolling_median_diff(spark, data_dir).rdd.getNumPartitions() == parts
