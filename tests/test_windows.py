@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -69,3 +70,10 @@ def test_rolling_statistics_take_few_machines_a_task(spark, data_dir, monkeypatc
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     parts = -(-read_table(spark, data_dir, "sensor_readings").count() // 100)
     assert features.rolling_median_diff(spark, data_dir).rdd.getNumPartitions() == parts
+
+
+def test_statistical_windows_move_hours_by_machine_only(spark, data_dir, capsys):
+    jobs.statistical_windows(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert not re.search(r"hashpartitioning\(asset#\d+, segment_id#\d+, (measure#\d+, )?\d+\)", plan.split("BroadcastExchange")[0])
