@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesworks import session
-from seriesworks.operators import split
+from seriesworks.operators import labels, split
 from seriesworks.plans import common, features, ingest, modeling, profiles
 from seriesworks.sources.tables import read_table
 from table_rows import data_root
@@ -138,3 +138,21 @@ def test_tasks_over_whole_machines_get_fewer_readings(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/sensor_readings.parquet")
     assert common.machine_partitions(spark, str(tmp_path)) == 10
     assert common.reading_partitions(spark, str(tmp_path)) == 8
+
+
+def test_labelling_leaves_the_readings_of_a_machine_where_they_are(spark):
+    day = dt.datetime(2022, 1, 1)
+    readings = spark.createDataFrame([("Fan_1", "Speed", day + dt.timedelta(minutes=20 * i), float(i)) for i in range(12)],
+                                     "asset string, measure string, ts timestamp_ntz, value double")
+    intervals = spark.createDataFrame([("Fan_1", "IGNORE", day, day + dt.timedelta(minutes=30)),
+                                       ("Fan_1", "ANOMALY", day + dt.timedelta(hours=2), day + dt.timedelta(hours=3))],
+                                      "asset string, kind string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were too large to be broadcast unasked
+    try:
+        found = labels.mark_border_hours(labels.label_readings(readings, intervals, day - dt.timedelta(days=1)), intervals)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        got = [(int(r.value), r.anomaly, r.at_border) for r in found.orderBy("ts").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert got == [(i, int(6 <= i <= 9), i >= 6) for i in range(2, 12)]
