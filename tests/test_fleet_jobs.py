@@ -140,6 +140,14 @@ def test_tasks_over_whole_machines_get_fewer_readings(spark, tmp_path):
     assert common.reading_partitions(spark, str(tmp_path)) == 8
 
 
+def test_raw_readings_get_more_rows_to_a_task_before_they_are_sorted(spark, monkeypatch):
+    rows = spark.range(450_001)
+    monkeypatch.setattr(session, "UNSORTED_PARTITIONS", 12)
+    assert session.partitions_for(rows, 10_000) == 46
+    assert session.partitions_for(rows, 10_000, 100_000) == 12
+    assert session.partitions_for(rows, 10_000, 30_000) == 16
+
+
 def test_labelling_leaves_the_readings_of_a_machine_where_they_are(spark):
     day = dt.datetime(2022, 1, 1)
     readings = spark.createDataFrame([("Fan_1", "Speed", day + dt.timedelta(minutes=20 * i), float(i)) for i in range(12)],
