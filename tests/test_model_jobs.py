@@ -74,3 +74,23 @@ def test_appended_predictions(spark):
     ahead = scores.append_predictions(series, latest, lookahead=24).orderBy("asset")
     assert ahead.columns[2:] == ["predicted_anomaly_score_window", "predicted_anomaly_window", "forecast_window_end"]
     assert ahead.first()["forecast_window_end"] == T + dt.timedelta(hours=24)
+
+
+def test_series_are_put_together_once_for_fitting_and_scoring(spark, tmp_path, monkeypatch):
+    machines = {"Fan_1": "train", "Fan_2": "val", "Pump_1": "test"}
+    spark.createDataFrame(list(machines.items()), "asset string, partition string").write.parquet(f"{tmp_path}/split_manifest.parquet")
+    spark.createDataFrame([("Speed", True), ("Skin Temperature", True), ("Notes", False)], "measure string, is_feature boolean").write.parquet(
+        f"{tmp_path}/measure_catalog.parquet")
+    clean = spark.createDataFrame(
+        [(asset, 0, measure, T + dt.timedelta(hours=i), float((i * 7 + k * k) % 11), int(30 <= i < 33))
+         for k, asset in enumerate(machines) for j, measure in enumerate(["Speed", "Skin Temperature"]) if j <= k for i in range(60)],
+        "asset string, segment_id int, measure string, ts timestamp_ntz, value double, anomaly int")
+    made, put_together = [], modeling.fleet_series
+    monkeypatch.setattr(modeling, "fleet_series", lambda *a: made.append(a) or put_together(*a))
+    model, hours = modeling.fit_model(spark, str(tmp_path), ModelParams(lookback=6, n_components=2), clean)
+    assert len(made) == 1
+    # Fitted on the windows of Fan_1 that end in a normal hour, while every window of the fleet is scored.
+    assert model.params["n"].iloc[0] == 60 - 5 - 3
+    got = {(r.asset, r.ts): r.score for r in hours.collect()}
+    again = {(r.asset, r.ts): r.score for r in modeling.machine_scores(clean, model).collect()}
+    assert len(got) == 3 * 55 and got == pytest.approx(again)
