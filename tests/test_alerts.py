@@ -73,3 +73,10 @@ def test_the_same_sheet_changes_labels_once(spark, tmp_path):
     changes = ingest.relabel_with_new_sheet(spark, odd, out_dir=f"{tmp_path}/labels")
     assert changes.count() > 0
     assert ingest.relabel_with_new_sheet(spark, odd, f"{tmp_path}/labels").isEmpty()
+
+
+def test_alerts_of_a_new_model_come_from_the_series_it_was_fitted_on(spark, data_dir, monkeypatch):
+    made, put_together = [], modeling.fleet_series
+    monkeypatch.setattr(modeling, "fleet_series", lambda *a: made.append(put_together(*a)) or made[-1])
+    alerts = modeling.explain_alerts(spark, data_dir, settings=SETTINGS)
+    assert len(made) == 1 and alerts.filter("share IS NOT NULL").count() > 0
